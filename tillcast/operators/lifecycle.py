@@ -186,7 +186,7 @@ def assortment_counts(grid: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct items per period overall and per category, with the category's share."""
     gi = grid_items(grid).join(items.select("item_id", "item_category_id"), "item_id", "left")
     g = (gi.groupingSets([[PERIOD], [PERIOD, "item_category_id"]], PERIOD, "item_category_id")
-         .agg(F.count(F.lit(1)).alias("unique_items"), F.grouping_id("item_category_id").alias("_g")))
+         .agg(F.count(F.lit(1)).alias("unique_items"), F.grouping_id().alias("_g")))
     g = g.filter((F.col("_g") == 1) | F.col("item_category_id").isNotNull())
     totals = g.filter(F.col("_g") == 1).select(PERIOD, F.col("unique_items").alias("_all"))
     return (g.join(F.broadcast(totals), PERIOD)

@@ -95,7 +95,7 @@ def item_level_lags(panel: DataFrame, item_units: DataFrame, lags=(1, 2, 3)) ->
     df = df.withColumn("item_units", F.coalesce("item_units", F.lit(0.0)))
     df = df.withColumns(lag_exprs("item_units", lags))
     names = [lag_name("item_units", k) for k in lags]
-    return fill_from_group_max(df.select(*CELL, *names), names, ["item_id"])
+    return fill_from_group_max(df.select(*CELL, *names), names, ["item_id"]).select(*CELL, *names)
 
 
 def group_mean_of_lags(panel: DataFrame, attrs: DataFrame, levels: dict, cols) -> DataFrame:
