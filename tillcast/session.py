@@ -61,13 +61,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return got.removeprefix("file:")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (not the per-application subfolder Spark adds
+    for checkpoints), so stored stages keep their paths across sessions."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.removeprefix("file:")
+    return checkpoint_root(spark)
+
+
 def stage_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
-    """A folder for a stored stage under the shared checkpoint root.
+    """A folder for a stored stage under the shared root.
 
     With ``fresh=False`` the path is stable, so a rerun overwrites the previous output;
     with ``fresh=True`` a unique folder is returned for this run.
     """
-    root = os.path.join(checkpoint_root(spark), "stages")
+    root = os.path.join(shared_root(spark), "tillcast-stages")
     if fresh:
         return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return os.path.join(root, name)
