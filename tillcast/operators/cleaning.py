@@ -60,7 +60,7 @@ def drop_nonpositive_cells(sales: DataFrame) -> DataFrame:
     rows = sales.filter(F.col("item_cnt_day").isNotNull())
     positive = (rows.groupBy(*CELL).agg(F.sum("item_cnt_day").alias("_net"))
                 .filter(F.col("_net") > 0).select(*CELL))
-    return rows.join(positive, CELL, "left_semi")
+    return rows.join(positive, CELL, "left_semi").select(*sales.columns)
 
 
 def clean_rows(sales: DataFrame, aliases: dict = D.SHOP_ALIASES, excluded=D.EXCLUDED_SHOPS,

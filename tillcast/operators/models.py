@@ -36,8 +36,9 @@ PRESETS = {
 
 def assemble(df: DataFrame, features, out: str = "features") -> DataFrame:
     """Feature vector of finite numbers (nulls and non-finite values become 0)."""
-    clean = df.withColumns({f: finite_or_zero(f) for f in features})
-    return VectorAssembler(inputCols=list(features), outputCol=out).transform(clean)
+    tmp = [f"_feature_{i}" for i in range(len(features))]
+    clean = df.withColumns({t: finite_or_zero(f) for t, f in zip(tmp, features)})
+    return VectorAssembler(inputCols=tmp, outputCol=out).transform(clean).drop(*tmp)
 
 
 def time_split(frame: DataFrame, t: int) -> tuple[DataFrame, DataFrame]:

@@ -16,7 +16,7 @@ from tillcast.operators import lifecycle as LC
 from tillcast.operators import temporal as TP
 from tillcast.operators.cells import CELL, PERIOD
 from tillcast.operators.stats import exact_quantiles
-from tillcast.plans.context import SalesData
+from tillcast.plans.context import SalesData, with_clean_cells
 from tillcast.session import stage_dir
 from tillcast.sources.sinks import load_stage
 
@@ -175,3 +175,194 @@ def price_band_frequency(spark: SparkSession, data_dir: str, bands: int = BANDS)
     band = sum((F.when(F.col("x") > F.lit(e), 1).otherwise(0) for e in inner), F.lit(0)) if inner else F.lit(0)
     return (rows.groupBy(PERIOD, band.cast("int").alias("price_band"))
             .agg(F.count(F.lit(1)).alias("rows")).select(F.col(PERIOD).cast("int"), "price_band", "rows"))
+
+
+# Reference SQL (DuckDB) of the jobs above: lags as shifted self-joins, levels as one
+# GROUP BY per level, lifecycle as correlated aggregates.
+PERIOD_LAGS_SQL = with_clean_cells(
+    "SELECT shop_id, item_id, date_block_num, target_lag_1, target_lag_2, target_lag_3, target_lag_6, "
+    "target_lag_12 FROM lags")
+TRAILING_MEANS_SQL = with_clean_cells(
+    "SELECT shop_id, item_id, date_block_num, target_roll_3_mean, target_roll_6_mean, target_roll_12_mean FROM rolls")
+LAG_RATIOS_SQL = with_clean_cells("""
+SELECT shop_id, item_id, date_block_num,
+  CASE WHEN target_lag_2 = 0 THEN 0.0 ELSE target_lag_1 / target_lag_2 END AS target_ratio_1_2,
+  CASE WHEN target_lag_3 = 0 THEN 0.0 ELSE target_lag_2 / target_lag_3 END AS target_ratio_2_3
+FROM lags
+""")
+PERIOD_SLICE_SQL = with_clean_cells(
+    "SELECT shop_id, item_id, date_block_num, target_lag_1, target_lag_2, target_lag_3, target_lag_6, "
+    "target_lag_12 FROM lags WHERE date_block_num BETWEEN 19 AND 34")
+CLIP_MEASURES_SQL = with_clean_cells("""
+SELECT shop_id, item_id, date_block_num, LEAST(GREATEST(target, 0), 20)::DOUBLE AS target_clipped,
+       LEAST(GREATEST(target_count, 0), 20)::DOUBLE AS target_count_clipped FROM cells
+""")
+TRANSFORM_TARGET_SQL = with_clean_cells("""
+SELECT shop_id, item_id, date_block_num, LEAST(GREATEST(target, 0), 20) AS label,
+       ln(LEAST(GREATEST(target, 0), 20) + 1) AS label_log,
+       LEAST(GREATEST(target, 0), 20) - LEAST(GREATEST(target_lag_3, 0), 20) AS label_diff_3
+FROM lags WHERE date_block_num <= 33
+""")
+_LEVEL_ATTR = """
+attr AS (
+  SELECT c.*, i.item_category_id, sc.city FROM cells c
+  LEFT JOIN catalog_items i USING (item_id)
+  LEFT JOIN (
+    SELECT s.shop_id,
+      CASE WHEN split_part(t.translated_name, ' ', 1) LIKE '%online%' OR split_part(t.translated_name, ' ', 1) LIKE '%Online%'
+           THEN 'Internet' ELSE split_part(t.translated_name, ' ', 1) END AS city
+    FROM shops s LEFT JOIN (SELECT DISTINCT source_name, translated_name FROM name_translations
+                            WHERE name_kind = 'shop') t ON t.source_name = s.shop_name) sc USING (shop_id)
+)
+"""
+LEVEL_UNITS_SQL = with_clean_cells("," + _LEVEL_ATTR + """
+SELECT 'shop' AS level, shop_id::VARCHAR AS key1, NULL::VARCHAR AS key2, date_block_num, SUM(target) AS units FROM attr GROUP BY ALL
+UNION ALL SELECT 'item', item_id::VARCHAR, NULL, date_block_num, SUM(target) FROM attr GROUP BY ALL
+UNION ALL SELECT 'cat', item_category_id::VARCHAR, NULL, date_block_num, SUM(target) FROM attr
+  WHERE item_category_id IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'city', city, NULL, date_block_num, SUM(target) FROM attr WHERE city IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'shopcat', shop_id::VARCHAR, item_category_id::VARCHAR, date_block_num, SUM(target) FROM attr
+  WHERE item_category_id IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'citycat', city, item_category_id::VARCHAR, date_block_num, SUM(target) FROM attr
+  WHERE city IS NOT NULL AND item_category_id IS NOT NULL GROUP BY ALL
+""")
+LEVEL_REVENUE_SQL = with_clean_cells("," + _LEVEL_ATTR.replace("c.*", "c.*") + """,
+rows_rev AS (SELECT k.*, k.item_price * k.item_cnt_day AS rev, i.item_category_id, a.city
+             FROM clean k LEFT JOIN catalog_items i USING (item_id)
+             LEFT JOIN (SELECT DISTINCT shop_id, city FROM attr) a USING (shop_id))
+SELECT 'dateblock' AS level, NULL::VARCHAR AS key1, NULL::VARCHAR AS key2, date_block_num, SUM(rev) AS revenue_sum
+  FROM rows_rev GROUP BY ALL
+UNION ALL SELECT 'shop', shop_id::VARCHAR, NULL, date_block_num, SUM(rev) FROM rows_rev GROUP BY ALL
+UNION ALL SELECT 'item', item_id::VARCHAR, NULL, date_block_num, SUM(rev) FROM rows_rev GROUP BY ALL
+UNION ALL SELECT 'cat', item_category_id::VARCHAR, NULL, date_block_num, SUM(rev) FROM rows_rev
+  WHERE item_category_id IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'city', city, NULL, date_block_num, SUM(rev) FROM rows_rev WHERE city IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'shopcat', shop_id::VARCHAR, item_category_id::VARCHAR, date_block_num, SUM(rev) FROM rows_rev
+  WHERE item_category_id IS NOT NULL GROUP BY ALL
+""")
+LEVEL_PRICE_MEAN_SQL = with_clean_cells("," + _LEVEL_ATTR + """,
+r AS (SELECT k.shop_id, k.item_id, k.date_block_num, k.item_price, i.item_category_id, a.city
+      FROM clean k LEFT JOIN catalog_items i USING (item_id)
+      LEFT JOIN (SELECT DISTINCT shop_id, city FROM attr) a USING (shop_id))
+SELECT 'all' AS level, shop_id::VARCHAR AS key1, item_id::VARCHAR AS key2, date_block_num, AVG(item_price) AS price_mean
+  FROM r GROUP BY ALL
+UNION ALL SELECT 'shop', shop_id::VARCHAR, NULL, date_block_num, AVG(item_price) FROM r GROUP BY ALL
+UNION ALL SELECT 'item', item_id::VARCHAR, NULL, date_block_num, AVG(item_price) FROM r GROUP BY ALL
+UNION ALL SELECT 'cat', item_category_id::VARCHAR, NULL, date_block_num, AVG(item_price) FROM r
+  WHERE item_category_id IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'city', city, NULL, date_block_num, AVG(item_price) FROM r WHERE city IS NOT NULL GROUP BY ALL
+""")
+LEVEL_CELL_MEAN_SQL = with_clean_cells("," + _LEVEL_ATTR + """
+SELECT 'shop' AS level, shop_id::VARCHAR AS key1, date_block_num, AVG(target) AS units_cell_mean,
+       AVG(revenue) AS revenue_cell_mean FROM attr GROUP BY ALL
+UNION ALL SELECT 'item', item_id::VARCHAR, date_block_num, AVG(target), AVG(revenue) FROM attr GROUP BY ALL
+UNION ALL SELECT 'cat', item_category_id::VARCHAR, date_block_num, AVG(target), AVG(revenue) FROM attr
+  WHERE item_category_id IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'city', city, date_block_num, AVG(target), AVG(revenue) FROM attr WHERE city IS NOT NULL GROUP BY ALL
+""")
+LEVEL_FREQUENCY_SQL = with_clean_cells("""
+r AS (SELECT k.*, i.item_category_id FROM clean k LEFT JOIN catalog_items i USING (item_id)),
+tot AS (SELECT date_block_num, COUNT(*) AS n FROM r GROUP BY ALL),
+g AS (
+  SELECT 'shop' AS level, shop_id::VARCHAR AS level_key, date_block_num, COUNT(*) AS rows_count FROM r GROUP BY ALL
+  UNION ALL SELECT 'item', item_id::VARCHAR, date_block_num, COUNT(*) FROM r GROUP BY ALL
+  UNION ALL SELECT 'cat', item_category_id::VARCHAR, date_block_num, COUNT(*) FROM r
+    WHERE item_category_id IS NOT NULL GROUP BY ALL)
+SELECT g.level, g.level_key, g.date_block_num, g.rows_count, g.rows_count / tot.n AS rows_share
+FROM g JOIN tot USING (date_block_num)
+""".replace("r AS (", ", r AS (", 1))
+FIRST_SALE_DATES_SQL = with_clean_cells("""
+SELECT 'shop' AS level, shop_id, NULL::BIGINT AS item_id, MIN(first_date) AS first_date FROM cells GROUP BY shop_id
+UNION ALL SELECT 'item', NULL, item_id, MIN(first_date) FROM cells GROUP BY item_id
+UNION ALL SELECT 'shop_item', shop_id, item_id, MIN(first_date) FROM cells GROUP BY shop_id, item_id
+""")
+_SEEN = """,
+seen AS (
+  SELECT s.shop_id, s.item_id, s.date_block_num, i.item_category_id FROM (
+    SELECT shop_id, item_id, date_block_num FROM cells UNION ALL SELECT shop_id, item_id, 34 FROM req) s
+  LEFT JOIN catalog_items i USING (item_id)),
+fs AS (
+  SELECT 'item' AS level, NULL::BIGINT AS shop_id, item_id, NULL::INT AS item_category_id,
+         MIN(date_block_num) AS first_period FROM seen GROUP BY item_id
+  UNION ALL SELECT 'shop', shop_id, NULL, NULL, MIN(date_block_num) FROM seen GROUP BY shop_id
+  UNION ALL SELECT 'shop_item', shop_id, item_id, NULL, MIN(date_block_num) FROM seen GROUP BY shop_id, item_id
+  UNION ALL SELECT 'shop_cat', shop_id, NULL, item_category_id, MIN(date_block_num) FROM seen
+    WHERE item_category_id IS NOT NULL GROUP BY shop_id, item_category_id)
+"""
+FIRST_SEEN_PERIOD_SQL = with_clean_cells(_SEEN + "SELECT * FROM fs")
+MONTHS_SINCE_FIRST_SQL = with_clean_cells(_SEEN + """
+SELECT g.shop_id, g.item_id, g.date_block_num,
+  GREATEST(g.date_block_num - fi.first_period, -1) AS item_months,
+  GREATEST(g.date_block_num - fsh.first_period, -1) AS shop_months,
+  COALESCE(GREATEST(g.date_block_num - fc.first_period, -1), 0) AS shopcat_months
+FROM grid g LEFT JOIN catalog_items i USING (item_id)
+LEFT JOIN fs fi ON fi.level = 'item' AND fi.item_id = g.item_id
+LEFT JOIN fs fsh ON fsh.level = 'shop' AND fsh.shop_id = g.shop_id
+LEFT JOIN fs fc ON fc.level = 'shop_cat' AND fc.shop_id = g.shop_id AND fc.item_category_id = i.item_category_id
+""")
+_FIRST = """,
+f_shop AS (SELECT shop_id, MIN(first_date) AS d FROM cells GROUP BY shop_id),
+f_item AS (SELECT item_id, MIN(first_date) AS d FROM cells GROUP BY item_id),
+f_pair AS (SELECT shop_id, item_id, MIN(first_date) AS d FROM cells GROUP BY shop_id, item_id),
+gb AS (SELECT g.*, make_date(2013 + g.date_block_num // 12, g.date_block_num % 12 + 1, 1) AS ms FROM grid g)
+"""
+DAYS_SINCE_FIRST_SQL = with_clean_cells(_FIRST + """
+SELECT gb.shop_id, gb.item_id, gb.date_block_num,
+  GREATEST(COALESCE(date_diff('day', fs.d, gb.ms), 0), 0) AS shop_days,
+  CASE WHEN GREATEST(COALESCE(date_diff('day', fi.d, gb.ms), 0), 0) = 0 THEN 9999
+       ELSE date_diff('day', fi.d, gb.ms) END AS item_days,
+  CASE WHEN GREATEST(COALESCE(date_diff('day', fp.d, gb.ms), 0), 0) = 0 THEN 9999
+       ELSE date_diff('day', fp.d, gb.ms) END AS shop_item_days
+FROM gb LEFT JOIN f_shop fs USING (shop_id) LEFT JOIN f_item fi USING (item_id)
+LEFT JOIN f_pair fp USING (shop_id, item_id)
+""")
+DAYS_SINCE_LAST_SALE_SQL = with_clean_cells(_FIRST + """
+SELECT gb.shop_id, gb.item_id, gb.date_block_num,
+  COALESCE((SELECT CASE WHEN date_diff('day', MAX(c.last_date), gb.ms) > 2000 THEN 9999
+                        ELSE date_diff('day', MAX(c.last_date), gb.ms) END
+            FROM cells c WHERE c.shop_id = gb.shop_id AND c.item_id = gb.item_id
+              AND c.date_block_num < gb.date_block_num), 9999) AS last_sale_days
+FROM gb
+""")
+DAILY_RATE_SQL = with_clean_cells(_FIRST + """
+SELECT p.shop_id, p.item_id, p.date_block_num,
+  CASE WHEN p.target = 0 THEN 0.0 ELSE p.target / LEAST(
+    day(last_day(make_date(2013 + p.date_block_num // 12, p.date_block_num % 12 + 1, 1))),
+    date_diff('day', fs.d, last_day(make_date(2013 + p.date_block_num // 12, p.date_block_num % 12 + 1, 1))) + 1,
+    date_diff('day', fi.d, last_day(make_date(2013 + p.date_block_num // 12, p.date_block_num % 12 + 1, 1))) + 1)
+  END AS item_cnt_day_avg
+FROM panel p LEFT JOIN f_shop fs USING (shop_id) LEFT JOIN f_item fi USING (item_id)
+WHERE p.date_block_num <= 33
+""")
+NEW_ITEM_COUNTS_SQL = with_clean_cells(_SEEN + """,
+newi AS (SELECT f.item_id, f.first_period, i.item_category_id FROM fs f LEFT JOIN catalog_items i USING (item_id)
+         WHERE f.level = 'item')
+SELECT g.shop_id, g.item_id, g.date_block_num,
+  CASE WHEN n.first_period = g.date_block_num
+       THEN (SELECT COUNT(*) FROM newi x WHERE x.first_period = g.date_block_num) ELSE 0 END AS new_items_month,
+  CASE WHEN n.first_period = g.date_block_num
+       THEN (SELECT COUNT(*) FROM newi x WHERE x.first_period = g.date_block_num
+             AND x.item_category_id = n.item_category_id) ELSE 0 END AS new_items_cat_month
+FROM grid g LEFT JOIN newi n USING (item_id)
+""")
+ASSORTMENT_COUNTS_SQL = with_clean_cells("""
+, gi AS (SELECT DISTINCT g.date_block_num, g.item_id, i.item_category_id FROM grid g LEFT JOIN catalog_items i USING (item_id)),
+al AS (SELECT date_block_num, COUNT(*) AS n FROM gi GROUP BY ALL)
+SELECT 'all' AS level, NULL::VARCHAR AS level_key, date_block_num, n AS unique_items, 1.0 AS cat_share FROM al
+UNION ALL
+SELECT 'cat', gi.item_category_id::VARCHAR, gi.date_block_num, COUNT(*), COUNT(*) / MAX(al.n)
+FROM gi JOIN al USING (date_block_num) WHERE gi.item_category_id IS NOT NULL GROUP BY gi.item_category_id, gi.date_block_num
+""")
+CATALOG_LIFECYCLE_SQL = with_clean_cells("""
+SELECT i.item_id, MIN(c.date_block_num) AS first_period, MAX(c.date_block_num) AS last_period,
+  COUNT(DISTINCT c.date_block_num) AS months_sold, COALESCE(SUM(c.target), 0) AS units,
+  i.item_id IN (SELECT item_id FROM requests) AS requested,
+  CASE WHEN MIN(c.date_block_num) IS NULL THEN 'never_sold' WHEN MAX(c.date_block_num) < 28 THEN 'dormant'
+       ELSE 'active' END AS status
+FROM catalog_items i LEFT JOIN cells c USING (item_id) GROUP BY i.item_id
+""")
+ITEM_MONTH_PIVOT_SQL = with_clean_cells("""
+SELECT item_id, list_transform(range(0, 34), p -> COALESCE(
+  (SELECT SUM(c2.target) FROM cells c2 WHERE c2.item_id = x.item_id AND c2.date_block_num = p), 0.0)) AS units
+FROM (SELECT DISTINCT item_id FROM cells WHERE date_block_num <= 33) x
+""")

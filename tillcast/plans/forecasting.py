@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tillcast import defaults as D
 from tillcast.operators import baselines as B
 from tillcast.operators import lifecycle as LC
-from tillcast.plans.context import SalesData
+from tillcast.plans.context import SalesData, with_clean_cells
 from tillcast.session import stage_dir
 from tillcast.sources.sinks import export_csv, read_csv
 
@@ -54,3 +54,25 @@ def dormant_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     schema = T.StructType([T.StructField("ID", T.LongType()), T.StructField("shop_id", T.LongType()),
                            T.StructField("item_id", T.LongType()), T.StructField("open", T.IntegerType())])
     return read_csv(spark, path, schema)
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+NAIVE_FORECAST_SQL = with_clean_cells("""
+SELECT r.ID,
+  CASE WHEN r.item_id IN (SELECT item_id FROM dormant WHERE as_of = 34) THEN 0.0
+       ELSE LEAST(GREATEST(COALESCE((SELECT SUM(c.target) FROM cells c WHERE c.shop_id = r.shop_id
+              AND c.item_id = r.item_id AND c.date_block_num BETWEEN 31 AND 33), 0) / 3.0, 0.0), 20.0) END
+  AS item_cnt_month
+FROM req r
+""")
+
+ZERO_DORMANT_SQL = with_clean_cells("""
+SELECT r.ID, r.item_id IN (SELECT item_id FROM dormant WHERE as_of = 34) AS dormant FROM req r
+""")
+
+DORMANT_ITEMS_SQL = with_clean_cells("SELECT as_of, item_id FROM dormant")
+
+DORMANT_REQUESTS_SQL = with_clean_cells("""
+SELECT q.ID, q.shop_id, q.item_id, 0 AS open FROM requests q
+WHERE q.item_id IN (SELECT item_id FROM item_act GROUP BY item_id HAVING MAX(date_block_num) < 27)
+""")

@@ -16,7 +16,7 @@ from tillcast.operators import dimensions as DM
 from tillcast.operators import lifecycle as LC
 from tillcast.operators.cells import CELL, PERIOD
 from tillcast.operators.cells import monthly_cells as cell_table
-from tillcast.plans.context import SalesData
+from tillcast.plans.context import SalesData, with_clean_cells
 from tillcast.session import stage_dir
 from tillcast.sources import ingest
 from tillcast.sources.sinks import load_stage, save_stage
@@ -209,3 +209,103 @@ def monthly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     sd = SalesData(spark, data_dir, store=False)
     return sd.grid.select(*CELL)
+
+
+# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+_SALES_COLS = "date, date_block_num, shop_id, item_id, item_price, item_cnt_day"
+_CANON = "CASE shop_id WHEN 0 THEN 57 WHEN 1 THEN 58 WHEN 11 THEN 10 WHEN 40 THEN 39 ELSE shop_id END"
+
+ADD_REVENUE_SQL = f"SELECT {_SALES_COLS}, item_price * item_cnt_day AS revenue FROM sales_daily"
+CANONICALIZE_SHOPS_SQL = (f"SELECT date, date_block_num, {_CANON} AS shop_id, item_id, item_price, item_cnt_day "
+                          "FROM sales_daily")
+FILTER_OUTLIERS_SQL = (f"SELECT {_SALES_COLS} FROM sales_daily WHERE item_price > 0 AND item_price < 51000 "
+                       "AND item_cnt_day <= 1000")
+EXCLUDE_SHOPS_SQL = f"SELECT {_SALES_COLS} FROM sales_daily WHERE shop_id NOT IN (9, 20)"
+DROP_NONPOSITIVE_CELLS_SQL = f"""
+SELECT {_SALES_COLS} FROM sales_daily s
+WHERE item_cnt_day IS NOT NULL AND (shop_id, item_id, date_block_num) IN (
+  SELECT (shop_id, item_id, date_block_num) FROM sales_daily WHERE item_cnt_day IS NOT NULL
+  GROUP BY shop_id, item_id, date_block_num HAVING SUM(item_cnt_day) > 0)
+"""
+SANITIZE_NUMBERS_SQL = f"""
+SELECT date, date_block_num, shop_id, item_id,
+  CASE WHEN item_price IS NULL OR isnan(item_price) OR isinf(item_price) THEN 0.0 ELSE item_price END AS item_price,
+  CASE WHEN item_cnt_day IS NULL OR isnan(item_cnt_day) OR isinf(item_cnt_day) THEN 0.0 ELSE item_cnt_day END
+    AS item_cnt_day
+FROM sales_daily
+"""
+ENRICH_SALES_SQL = f"""
+SELECT s.date, s.date_block_num, s.shop_id, s.item_id, s.item_price, s.item_cnt_day, i.item_name,
+       i.item_category_id, c.item_category_name, h.shop_name
+FROM sales_daily s LEFT JOIN catalog_items i USING (item_id)
+LEFT JOIN categories c ON c.item_category_id = i.item_category_id LEFT JOIN shops h USING (shop_id)
+"""
+RESTRICT_TO_REQUESTED_CATEGORIES_SQL = f"""
+SELECT {_SALES_COLS} FROM sales_daily WHERE item_id IN (
+  SELECT item_id FROM catalog_items WHERE item_category_id IN (
+    SELECT i.item_category_id FROM catalog_items i WHERE i.item_id IN (SELECT item_id FROM requests)))
+"""
+APPEND_HORIZON_SQL = """
+SELECT date_block_num, shop_id, item_id, item_price, item_cnt_day, false AS is_horizon, NULL::BIGINT AS ID
+FROM sales_daily WHERE item_price > 0 AND item_price < 51000 AND item_cnt_day <= 1000
+UNION ALL
+SELECT 34, shop_id, item_id, 0.01, 0.0, true, ID FROM requests
+"""
+SHOP_CITY_SQL = """
+SELECT s.shop_id,
+  CASE WHEN split_part(t.translated_name, ' ', 1) LIKE '%online%' OR split_part(t.translated_name, ' ', 1) LIKE '%Online%'
+       THEN 'Internet' ELSE split_part(t.translated_name, ' ', 1) END AS city
+FROM shops s LEFT JOIN (SELECT DISTINCT source_name, translated_name FROM name_translations
+                        WHERE name_kind = 'shop') t ON t.source_name = s.shop_name
+"""
+BROAD_CATEGORY_SQL = """
+SELECT c.item_category_id, split_part(t.translated_name, '-', 1) AS broad_cat
+FROM categories c LEFT JOIN (SELECT DISTINCT source_name, translated_name FROM name_translations
+                             WHERE name_kind = 'category') t ON t.source_name = c.item_category_name
+"""
+TRANSLATE_NAMES_SQL = """
+SELECT i.item_id, i.item_name, t.translated_name AS trans_item
+FROM catalog_items i LEFT JOIN (SELECT DISTINCT source_name, translated_name FROM name_translations
+                                WHERE name_kind = 'item') t ON t.source_name = i.item_name
+"""
+BROAD_ITEM_SQL = """
+SELECT i.item_id,
+  replace(CASE WHEN strpos(t.translated_name, ' ') = 0 THEN t.translated_name
+          ELSE split_part(t.translated_name, ' ', 1) || ' ' || split_part(t.translated_name, ' ', 2) END, ',', ' ')
+  AS broad_item
+FROM catalog_items i LEFT JOIN (SELECT DISTINCT source_name, translated_name FROM name_translations
+                                WHERE name_kind = 'item') t ON t.source_name = i.item_name
+"""
+UNTRANSLATED_NAMES_SQL = """
+SELECT DISTINCT item_name FROM catalog_items
+WHERE item_id IN (SELECT item_id FROM sales_daily)
+  AND item_name NOT IN (SELECT source_name FROM name_translations WHERE name_kind = 'item')
+"""
+ATTACH_CALENDAR_SQL = """
+SELECT p AS date_block_num, w.mdays, w.mdays - w.wdays AS hdays
+FROM (SELECT unnest(range(0, 35)) AS p) ps
+LEFT JOIN (SELECT DISTINCT year, month, mdays, wdays FROM work_calendar) w
+  ON w.year = 2013 + p // 12 AND w.month = p % 12 + 1
+"""
+MONTH_BOUNDS_SQL = """
+SELECT p AS date_block_num, make_date(2013 + p // 12, p % 12 + 1, 1) AS month_start,
+       last_day(make_date(2013 + p // 12, p % 12 + 1, 1)) AS month_end,
+       day(last_day(make_date(2013 + p // 12, p % 12 + 1, 1))) AS month_days,
+       p % 12 + 1 AS month, 12 - p % 12 AS seasonal
+FROM (SELECT unnest(range(0, 35)) AS p) ps
+"""
+PARSE_SALE_DATES_SQL = """
+SELECT shop_id, item_id, date_block_num, try_strptime(date, '%d.%m.%Y')::DATE AS sale_date,
+  (year(try_strptime(date, '%d.%m.%Y')) - 2013) * 12 + month(try_strptime(date, '%d.%m.%Y')) - 1 AS period,
+  COALESCE((year(try_strptime(date, '%d.%m.%Y')) - 2013) * 12 + month(try_strptime(date, '%d.%m.%Y')) - 1
+           = date_block_num, false) AS period_matches
+FROM sales_daily
+"""
+MONTHLY_CELLS_SQL = with_clean_cells(
+    "SELECT shop_id, item_id, date_block_num, target, target_count, item_rate_month FROM cells")
+DENSE_GRID_SQL = with_clean_cells("SELECT shop_id, item_id, date_block_num FROM grid")
+READ_INPUTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS rows, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows"
+    for t in ["sales_daily", "catalog_items", "categories", "shops", "requests", "city_sizes", "work_calendar",
+              "name_translations"])
