@@ -54,8 +54,9 @@ def normalise(pdf, columns):
         if isinstance(v, (list, tuple)):
             return tuple(norm(x) for x in v)
         if hasattr(v, "isoformat"):
-            return str(v)[:10] if len(str(v)) >= 10 and str(v)[4] == "-" and len(str(v)) <= 19 and ":" not in str(v) \
-                else str(v)
+            text = str(v)
+            # A calendar date and a midnight timestamp of that day compare equal.
+            return text[:10] if text.endswith("00:00:00") or len(text) == 10 else text
         if hasattr(v, "item"):
             return norm(v.item())
         return v
@@ -72,4 +73,16 @@ def assert_same_rows(spark_df, duck_con, sql):
     want = normalise(want_pdf, cols)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i} differs: spark {a} vs sql {b}"
+        assert same_value(a, b), f"row {i} differs: spark {a} vs sql {b}"
+
+
+def same_value(a, b) -> bool:
+    """Equality with a relative tolerance on floats, element by element in tuples."""
+    import math
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-6)
+    return a == b

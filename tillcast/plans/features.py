@@ -294,7 +294,7 @@ MONTHS_SINCE_FIRST_SQL = with_clean_cells(_SEEN + """
 SELECT g.shop_id, g.item_id, g.date_block_num,
   GREATEST(g.date_block_num - fi.first_period, -1) AS item_months,
   GREATEST(g.date_block_num - fsh.first_period, -1) AS shop_months,
-  COALESCE(GREATEST(g.date_block_num - fc.first_period, -1), 0) AS shopcat_months
+  CASE WHEN fc.first_period IS NULL THEN 0 ELSE GREATEST(g.date_block_num - fc.first_period, -1) END AS shopcat_months
 FROM grid g LEFT JOIN catalog_items i USING (item_id)
 LEFT JOIN fs fi ON fi.level = 'item' AND fi.item_id = g.item_id
 LEFT JOIN fs fsh ON fsh.level = 'shop' AND fsh.shop_id = g.shop_id
@@ -361,8 +361,14 @@ SELECT i.item_id, MIN(c.date_block_num) AS first_period, MAX(c.date_block_num) A
        ELSE 'active' END AS status
 FROM catalog_items i LEFT JOIN cells c USING (item_id) GROUP BY i.item_id
 """)
-ITEM_MONTH_PIVOT_SQL = with_clean_cells("""
-SELECT item_id, list_transform(range(0, 34), p -> COALESCE(
-  (SELECT SUM(c2.target) FROM cells c2 WHERE c2.item_id = x.item_id AND c2.date_block_num = p), 0.0)) AS units
-FROM (SELECT DISTINCT item_id FROM cells WHERE date_block_num <= 33) x
+ITEM_MONTH_PIVOT_SQL = with_clean_cells(""",
+item_period AS (
+  SELECT item_id, date_block_num, SUM(target) AS units FROM cells
+  WHERE date_block_num <= 33 GROUP BY item_id, date_block_num),
+frame AS (
+  SELECT x.item_id, p.period FROM (SELECT DISTINCT item_id FROM item_period) x
+  CROSS JOIN (SELECT range AS period FROM range(0, 34)) p)
+SELECT f.item_id, list(CAST(COALESCE(ip.units, 0.0) AS DOUBLE) ORDER BY f.period) AS units
+FROM frame f LEFT JOIN item_period ip ON ip.item_id = f.item_id AND ip.date_block_num = f.period
+GROUP BY f.item_id
 """)
