@@ -41,6 +41,15 @@ def assemble(df: DataFrame, features, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=tmp, outputCol=out).transform(clean).drop(*tmp)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over one partition per executor core.
+
+    Tree learners make one pass over their input per tree level; adaptive execution may have
+    merged a small frame into very few partitions, which would leave cores idle on every pass.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def time_split(frame: DataFrame, t: int) -> tuple[DataFrame, DataFrame]:
     """Train on periods before ``t`` and score period ``t``."""
     return frame.filter(F.col(PERIOD) < t), frame.filter(F.col(PERIOD) == t)

@@ -138,7 +138,7 @@ def _boosted_model(spark: SparkSession, data_dir: str, sd: SalesData | None = No
     if os.path.exists(os.path.join(path, "metadata")):
         return GBTRegressionModel.load(path), path
     sd = sd or SalesData(spark, data_dir)
-    train = M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES)
+    train = materialize(M.spread(M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES)))
     model = M.boosted("backtest").fit(train)
     model.write().overwrite().save(path)
     return model, path
@@ -149,7 +149,7 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted model is saved for ``top_features`` and ``model_nodes``."""
     sd = SalesData(spark, data_dir)
     path = stage_dir(spark, f"boosted_model_{_run_key(data_dir)}")
-    train = M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES)
+    train = materialize(M.spread(M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES)))
     model = M.boosted("backtest").fit(train)
     model.write().overwrite().save(path)
     test = M.assemble(model_frame(sd).filter(F.col(PERIOD) == 33), FEATURES)
@@ -173,7 +173,7 @@ def model_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _walk_forward(sd: SalesData, estimator_factory, periods, parallelism: int = 2):
-    frame = materialize(model_frame(sd).filter(F.col(PERIOD) <= max(periods)))
+    frame = materialize(M.spread(model_frame(sd).filter(F.col(PERIOD) <= max(periods))))
     dormant = dormant_table(sd, periods)
 
     def dormant_at(t):
@@ -222,7 +222,7 @@ def forecast_submission(spark: SparkSession, data_dir: str, out_dir: str | None
                         preset: str = "quick") -> DataFrame:
     """Fit on all history, predict every request, zero dormant items, export the CSV."""
     sd = SalesData(spark, data_dir)
-    frame = M.assemble(model_frame(sd), FEATURES)
+    frame = materialize(M.spread(M.assemble(model_frame(sd), FEATURES)))
     model = M.boosted(preset).fit(frame.filter(F.col("label").isNotNull()))
     pred = model.transform(frame.filter(F.col(PERIOD) == D.HORIZON_PERIOD))
     fc = _requests_forecast(sd, pred)
@@ -254,7 +254,7 @@ def stack_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     sd = SalesData(spark, data_dir)
     cols = list(BASE_MODELS)
-    matrix = M.assemble(materialize(stack_matrix_of(sd)), cols)
+    matrix = M.assemble(materialize(M.spread(stack_matrix_of(sd))), cols)
     model = M.boosted(dict(maxIter=100, stepSize=0.04, maxDepth=5, seed=128)).fit(matrix.filter("is_train"))
     pred = model.transform(matrix.filter(~F.col("is_train")))
     return pred.select(*CELL, clip("prediction").alias("prediction"))
@@ -272,7 +272,7 @@ def stack_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend of the base forecasts with period, city, category, season and last-month units
     by boosted trees; horizon predictions bounded to [0, 20]."""
     sd = SalesData(spark, data_dir)
-    matrix = M.assemble(materialize(_context_matrix(sd)), CONTEXT_STACK)
+    matrix = M.assemble(materialize(M.spread(_context_matrix(sd))), CONTEXT_STACK)
     model = M.boosted(dict(maxIter=50, stepSize=0.1, maxDepth=5, seed=128)).fit(matrix.filter("is_train"))
     pred = model.transform(matrix.filter(~F.col("is_train")))
     return pred.select(*CELL, clip("prediction").alias("prediction"))
@@ -309,7 +309,7 @@ def stacked_ensemble_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     base = oof.select(*CELL, F.col("prediction").alias("boosted"))
     matrix = _context_matrix(sd).join(base, CELL, "left").withColumn("boosted", F.coalesce("boosted", F.lit(0.0)))
     cols = CONTEXT_STACK + ["boosted"]
-    matrix = M.assemble(materialize(matrix), cols)
+    matrix = M.assemble(materialize(M.spread(matrix)), cols)
     model = M.boosted(dict(maxIter=50, stepSize=0.1, maxDepth=5, seed=128)).fit(matrix.filter("is_train"))
     pred = model.transform(matrix.filter(~F.col("is_train")))
     fc = _requests_forecast(sd, pred)
