@@ -102,6 +102,70 @@ def days_since_first(grid: DataFrame, first_dates: DataFrame, bounds: DataFrame)
                      sale_days("_fp").cast("int").alias("shop_item_days"))
 
 
+def attach_lifecycle(panel: DataFrame, first_seen: DataFrame, first_dates: DataFrame, bounds: DataFrame,
+                     pair_first_date: str = "_pair_first_date") -> DataFrame:
+    """The columns of ``months_since_first``, ``days_since_first`` and ``new_item_counts``
+    added to a grid panel that carries ``item_category_id`` and the pair's first sale date.
+
+    Same values as joining those three grid-sized tables back, but the panel meets only one
+    item-keyed table; shop, shop-category and per-period facts are bounded by the fixed
+    dimensions and broadcast.
+    """
+    t = F.col(PERIOD)
+    fi = first_seen.filter(F.col("level") == "item").select("item_id", F.col("first_period").alias("_fi"))
+    fid = first_dates.filter(F.col("level") == "item").select("item_id", F.col("first_date").alias("_fid"))
+    item_facts = fi.join(fid, "item_id", "full")
+    shop_facts = (first_seen.filter(F.col("level") == "shop").select("shop_id", F.col("first_period").alias("_fs"))
+                  .join(first_dates.filter(F.col("level") == "shop")
+                        .select("shop_id", F.col("first_date").alias("_fsd")), "shop_id", "full"))
+    shopcat = first_seen.filter(F.col("level") == "shop_cat").select(
+        "shop_id", "item_category_id", F.col("first_period").alias("_fc"))
+    df = (panel.join(item_facts, "item_id", "left").join(F.broadcast(shop_facts), "shop_id", "left")
+          .join(F.broadcast(shopcat), ["shop_id", "item_category_id"], "left")
+          .join(F.broadcast(bounds.select(PERIOD, F.col("month_start").alias("_ms"))), PERIOD, "left"))
+
+    def since(first):
+        d = t - F.col(first)
+        return F.when(d < -1, F.lit(-1)).otherwise(d)
+
+    def days(c):
+        d = F.datediff("_ms", c)
+        return F.when(d.isNull() | (d < 0), F.lit(0)).otherwise(d)
+
+    def sale_days(c):
+        d = days(c)
+        return F.when(d == 0, F.lit(NO_SALE_DAYS)).otherwise(d)
+
+    return df.withColumns({
+        "item_months": since("_fi").cast("int"),
+        "shop_months": since("_fs").cast("int"),
+        "shopcat_months": F.coalesce(since("_fc"), F.lit(0)).cast("int"),
+        "shop_days": days("_fsd").cast("int"),
+        "item_days": sale_days("_fid").cast("int"),
+        "shop_item_days": sale_days(pair_first_date).cast("int"),
+        "_is_new": F.coalesce(F.col("_fi") == t, F.lit(False)),
+    }).drop("_fi", "_fid", "_fs", "_fsd", "_fc", "_ms")
+
+
+def attach_new_item_counts(panel: DataFrame, first_seen: DataFrame, items: DataFrame,
+                           flag: str = "_is_new") -> DataFrame:
+    """``new_items_month`` and ``new_items_cat_month`` for a panel whose ``flag`` column
+    marks cells of items first seen in that period; the counts per period and per period
+    and category are bounded by periods x categories and broadcast."""
+    fi = first_seen.filter(F.col("level") == "item").select("item_id", F.col("first_period").alias(PERIOD))
+    new = fi.join(items.select("item_id", "item_category_id"), "item_id", "left")
+    per_month = new.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("_n"))
+    per_cat = (new.where(F.col("item_category_id").isNotNull())
+               .groupBy(PERIOD, "item_category_id").agg(F.count(F.lit(1)).alias("_nc")))
+    df = (panel.join(F.broadcast(per_month), PERIOD, "left")
+          .join(F.broadcast(per_cat), [PERIOD, "item_category_id"], "left"))
+    is_new = F.col(flag)
+    return df.withColumns({
+        "new_items_month": F.when(is_new, F.col("_n")).otherwise(0).cast("long"),
+        "new_items_cat_month": F.when(is_new, F.coalesce("_nc", F.lit(0))).otherwise(0).cast("long"),
+    }).drop("_n", "_nc", flag)
+
+
 def days_since_last_sale(grid: DataFrame, cells: DataFrame, bounds: DataFrame,
                          max_gap: int = 2000) -> DataFrame:
     """Days from the pair's latest clean sale in a strictly earlier period to the month start.
