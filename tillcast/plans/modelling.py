@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -172,9 +173,15 @@ def model_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.get(names, F.col("feature_index"))))
 
 
-def _walk_forward(sd: SalesData, estimator_factory, periods, parallelism: int = 2):
-    frame = materialize(M.spread(model_frame(sd).filter(F.col(PERIOD) <= max(periods))))
-    dormant = dormant_table(sd, periods)
+def _backtest_frame(sd: SalesData, periods) -> DataFrame:
+    """The model frame up to the last scored period, spread and stored once for all folds."""
+    return materialize(M.spread(model_frame(sd).filter(F.col(PERIOD) <= max(periods))))
+
+
+def _walk_forward(sd: SalesData, estimator_factory, periods, parallelism: int = 2,
+                  frame: DataFrame | None = None, dormant: DataFrame | None = None):
+    frame = frame if frame is not None else _backtest_frame(sd, periods)
+    dormant = dormant if dormant is not None else dormant_table(sd, periods)
 
     def dormant_at(t):
         return dormant.filter(F.col(PERIOD) == t).select("item_id")
@@ -201,9 +208,19 @@ def model_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     path = out_dir or stage_dir(spark, "model_sweep_predictions")
     periods = list(range(21, D.HORIZON_PERIOD + 1))
     ids = list(range(len(SWEEP_SETS))) if model_ids is None else list(model_ids)
-    for mid in ids:
+    frame = _backtest_frame(sd, periods)
+    dormant = materialize(dormant_table(sd, periods))
+
+    def run(mid):
         params = SWEEP_SETS[mid]
-        preds, _ = _walk_forward(sd, lambda p=params: M.boosted(p), periods, parallelism=4)
+        preds, _ = _walk_forward(sd, lambda: M.boosted(params), periods, parallelism=2, frame=frame, dormant=dormant)
+        return mid, preds
+
+    # Two parameter sets at a time, two folds each: the fits are concurrent Spark jobs, while
+    # the stored writes stay one after another so that each replaces only its own partition.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        runs = list(pool.map(run, ids))
+    for mid, preds in runs:
         save_predictions(preds.withColumn("model_id", F.lit(mid).cast("int")), path)
     stored = load_predictions(spark, path, ids)
     return (M.score_frame(stored.withColumn(PERIOD, F.col("fold")), by=["model_id", PERIOD])
