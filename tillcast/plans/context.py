@@ -117,7 +117,7 @@ class SalesData:
         return LC.dormant_at(self.cells, as_of, lookback)
 
 
-# Reference SQL (DuckDB) of the clean cell table, the dense grid and the target panel,
+# Independent SQL (DuckDB) of the clean cell table, the dense grid and the target panel,
 # written as plain joins and self-joins, to check the Spark plans against. Statements
 # that use it start with ``WITH`` + this text + ``,``.
 CLEAN_CELLS_SQL = """
@@ -190,5 +190,5 @@ dormant AS (
 
 
 def with_clean_cells(select_sql: str) -> str:
-    """A full statement over the reference CTEs."""
+    """A full statement over the shared CTEs above."""
     return "WITH " + CLEAN_CELLS_SQL + select_sql

@@ -177,7 +177,7 @@ def price_band_frequency(spark: SparkSession, data_dir: str, bands: int = BANDS)
             .agg(F.count(F.lit(1)).alias("rows")).select(F.col(PERIOD).cast("int"), "price_band", "rows"))
 
 
-# Reference SQL (DuckDB) of the jobs above: lags as shifted self-joins, levels as one
+# Independent SQL (DuckDB) of the jobs above: lags as shifted self-joins, levels as one
 # GROUP BY per level, lifecycle as correlated aggregates.
 PERIOD_LAGS_SQL = with_clean_cells(
     "SELECT shop_id, item_id, date_block_num, target_lag_1, target_lag_2, target_lag_3, target_lag_6, "

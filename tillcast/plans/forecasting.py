@@ -56,7 +56,7 @@ def dormant_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return read_csv(spark, path, schema)
 
 
-# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+# Independent SQL (DuckDB) of the jobs above, over tables registered under their names.
 NAIVE_FORECAST_SQL = with_clean_cells("""
 SELECT r.ID,
   CASE WHEN r.item_id IN (SELECT item_id FROM dormant WHERE as_of = 34) THEN 0.0

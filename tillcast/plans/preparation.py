@@ -211,7 +211,7 @@ def dense_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return sd.grid.select(*CELL)
 
 
-# Reference SQL (DuckDB) of the jobs above, over tables registered under their names.
+# Independent SQL (DuckDB) of the jobs above, over tables registered under their names.
 _SALES_COLS = "date, date_block_num, shop_id, item_id, item_price, item_cnt_day"
 _CANON = "CASE shop_id WHEN 0 THEN 57 WHEN 1 THEN 58 WHEN 11 THEN 10 WHEN 40 THEN 39 ELSE shop_id END"
 

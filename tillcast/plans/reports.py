@@ -45,7 +45,7 @@ def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) of the deterministic reports, over tables registered under their names.
+# Independent SQL (DuckDB) of the deterministic reports, over tables registered under their names.
 TOP_ITEMS_PER_MONTH_SQL = with_clean_cells(""",
 item_month AS (
   SELECT date_block_num, item_id, SUM(item_cnt_day) AS units FROM clean
