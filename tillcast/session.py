@@ -46,8 +46,10 @@ def build_session(master: str | None = None, app_name: str = "tillcast",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh folder is created and set,
-    so that ``DataFrame.checkpoint`` and stored stages always have a home.
+    When a local-mode session has none (a laptop run or a test), a fresh folder is created
+    and set, so that ``DataFrame.checkpoint`` and stored stages always have a home. On a
+    cluster the setting is required: a folder on the driver's disk is not visible to the
+    executors and would not survive them.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.removeprefix("file:")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="tillcast-")
     sc.setCheckpointDir(configured)
     got = sc.getCheckpointDir() or configured
