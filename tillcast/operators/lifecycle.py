@@ -102,6 +102,14 @@ def days_since_first(grid: DataFrame, first_dates: DataFrame, bounds: DataFrame)
                      sale_days("_fp").cast("int").alias("shop_item_days"))
 
 
+def item_first_facts(first_seen: DataFrame, first_dates: DataFrame) -> DataFrame:
+    """Per item: ``_fi``, the first period it was seen (requests counted), and ``_fid``,
+    its first sale date."""
+    fi = first_seen.filter(F.col("level") == "item").select("item_id", F.col("first_period").alias("_fi"))
+    fid = first_dates.filter(F.col("level") == "item").select("item_id", F.col("first_date").alias("_fid"))
+    return fi.join(fid, "item_id", "full")
+
+
 def attach_lifecycle(panel: DataFrame, first_seen: DataFrame, first_dates: DataFrame, bounds: DataFrame,
                      pair_first_date: str = "_pair_first_date") -> DataFrame:
     """The columns of ``months_since_first``, ``days_since_first`` and ``new_item_counts``
@@ -109,18 +117,18 @@ def attach_lifecycle(panel: DataFrame, first_seen: DataFrame, first_dates: DataF
 
     Same values as joining those three grid-sized tables back, but the panel meets only one
     item-keyed table; shop, shop-category and per-period facts are bounded by the fixed
-    dimensions and broadcast.
+    dimensions and broadcast. When the panel already carries ``item_first_facts`` (joined
+    along with another item-keyed table), that join is skipped.
     """
     t = F.col(PERIOD)
-    fi = first_seen.filter(F.col("level") == "item").select("item_id", F.col("first_period").alias("_fi"))
-    fid = first_dates.filter(F.col("level") == "item").select("item_id", F.col("first_date").alias("_fid"))
-    item_facts = fi.join(fid, "item_id", "full")
     shop_facts = (first_seen.filter(F.col("level") == "shop").select("shop_id", F.col("first_period").alias("_fs"))
                   .join(first_dates.filter(F.col("level") == "shop")
                         .select("shop_id", F.col("first_date").alias("_fsd")), "shop_id", "full"))
     shopcat = first_seen.filter(F.col("level") == "shop_cat").select(
         "shop_id", "item_category_id", F.col("first_period").alias("_fc"))
-    df = (panel.join(item_facts, "item_id", "left").join(F.broadcast(shop_facts), "shop_id", "left")
+    if "_fi" not in panel.columns:
+        panel = panel.join(item_first_facts(first_seen, first_dates), "item_id", "left")
+    df = (panel.join(F.broadcast(shop_facts), "shop_id", "left")
           .join(F.broadcast(shopcat), ["shop_id", "item_category_id"], "left")
           .join(F.broadcast(bounds.select(PERIOD, F.col("month_start").alias("_ms"))), PERIOD, "left"))
 

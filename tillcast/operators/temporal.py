@@ -66,19 +66,24 @@ def clip_measures(df: DataFrame, cols, low: float = D.CLIP_LOW, high: float = D.
     return df.withColumns({f"{c}{suffix}": clip(c, low, high) for c in cols})
 
 
-def fill_from_group_max(panel: DataFrame, cols, group_keys, broadcast: bool = False) -> DataFrame:
+def fill_from_group_max(panel: DataFrame, cols, group_keys, broadcast: bool = False,
+                        attach: DataFrame | None = None, attach_on=None) -> DataFrame:
     """Treat 0 and non-finite values as missing and fill them with the largest value in
     the same period and group, then with 0.
 
     The group maximum is an aggregate joined back rather than a window, so a group with
     many cells is combined partially before its shuffle. ``broadcast`` marks a group table
     whose size is bounded whatever the data (groups of fixed dimensions times periods).
+    ``attach``, a table keyed by ``attach_on`` (a subset of the group keys), is joined to
+    the group table first, so its columns reach the panel in the same join.
     """
     keys = [PERIOD, *group_keys]
     def missing(c):
         return F.col(c).isNull() | (F.col(c) == 0) | F.isnan(c) | (F.abs(F.col(c)) == F.lit(float("inf")))
     cleaned = panel.withColumns({c: F.when(missing(c), F.lit(None)).otherwise(F.col(c)) for c in cols})
     maxima = cleaned.groupBy(*keys).agg(*[F.max(c).alias(f"_max_{c}") for c in cols])
+    if attach is not None:
+        maxima = maxima.join(attach, list(attach_on), "left")
     out = cleaned.join(F.broadcast(maxima) if broadcast else maxima, keys, "left")
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_max_{c}"), F.lit(0.0)) for c in cols}).drop(
         *[f"_max_{c}" for c in cols])
