@@ -372,3 +372,18 @@ SELECT f.item_id, list(CAST(COALESCE(ip.units, 0.0) AS DOUBLE) ORDER BY f.period
 FROM frame f LEFT JOIN item_period ip ON ip.item_id = f.item_id AND ip.date_block_num = f.period
 GROUP BY f.item_id
 """)
+PRICE_BAND_FREQUENCY_SQL = with_clean_cells(""",
+item_price AS (
+  SELECT item_id, date_block_num, SUM(price_sum) / SUM(target_count) AS x FROM cells GROUP BY item_id, date_block_num),
+hist AS (
+  SELECT g.date_block_num, ip.x FROM grid g LEFT JOIN item_price ip USING (item_id, date_block_num)
+  WHERE g.date_block_num <= 33),
+edges AS (
+  SELECT DISTINCT unnest(quantile_cont(x, [i / 12 FOR i IN range(0, 13)])) AS e FROM hist),
+inner_edges AS (
+  SELECT e FROM edges WHERE e > (SELECT MIN(e) FROM edges) AND e < (SELECT MAX(e) FROM edges)),
+banded AS (
+  SELECT h.date_block_num, (SELECT COUNT(*) FROM inner_edges ie WHERE ie.e < h.x) AS price_band FROM hist h)
+SELECT CAST(date_block_num AS INT) AS date_block_num, CAST(price_band AS INT) AS price_band, COUNT(*) AS rows
+FROM banded GROUP BY date_block_num, price_band
+""")

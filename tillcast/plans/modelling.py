@@ -23,7 +23,7 @@ from tillcast.operators import lifecycle as LC
 from tillcast.operators import models as M
 from tillcast.operators import temporal as TP
 from tillcast.operators.cells import CELL, PERIOD
-from tillcast.plans.context import SalesData, materialize
+from tillcast.plans.context import SalesData, materialize, with_clean_cells
 from tillcast.session import stage_dir
 from tillcast.sources.sinks import export_csv, load_predictions, read_csv, save_predictions
 
@@ -333,3 +333,39 @@ def stacked_ensemble_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     path = out_dir or stage_dir(spark, "stacked_ensemble_forecast")
     export_csv(fc, path, ["ID", "item_cnt_month"], ["ID"])
     return read_csv(spark, path, SUBMISSION)
+
+
+# Independent SQL (DuckDB) of the deterministic scorers, over tables registered under their names.
+_CLIPPED_BACKTEST = """,
+scored AS (
+  SELECT l.date_block_num, LEAST(GREATEST(l.target, 0), 20) AS y, d.item_id IS NOT NULL AS dormant,
+         LEAST(GREATEST(l.target_lag_1, 0), 20) AS last_month, LEAST(GREATEST(r.target_roll_3_mean, 0), 20) AS roll3
+  FROM lags l JOIN rolls r USING (shop_id, item_id, date_block_num)
+  LEFT JOIN dormant d ON d.as_of = l.date_block_num AND d.item_id = l.item_id
+  WHERE l.date_block_num BETWEEN 28 AND 33)
+"""
+REGRESSION_METRICS_SQL = with_clean_cells(_CLIPPED_BACKTEST + """,
+pred AS (SELECT date_block_num, y, CASE WHEN dormant THEN 0 ELSE last_month END AS p FROM scored),
+stats AS (
+  SELECT date_block_num, COUNT(*) AS n, SUM((y - p) * (y - p)) AS sse, AVG(y) AS mean_y FROM pred
+  GROUP BY date_block_num),
+sst AS (
+  SELECT p.date_block_num, SUM((p.y - s.mean_y) * (p.y - s.mean_y)) AS sst FROM pred p JOIN stats s USING (date_block_num)
+  GROUP BY p.date_block_num)
+SELECT CAST(date_block_num AS INT) AS date_block_num, n AS rows, sqrt(sse / n) AS rmse,
+       CASE WHEN sst > 1e-9 THEN 1 - sse / sst END AS r2
+FROM stats JOIN sst USING (date_block_num)
+""")
+BASELINE_BACKTEST_SQL = with_clean_cells(_CLIPPED_BACKTEST + """,
+labelled AS (SELECT date_block_num, LEAST(GREATEST(target, 0), 20) AS y FROM panel WHERE date_block_num <= 33),
+train_means AS (
+  SELECT t.p AS date_block_num, (SELECT AVG(y) FROM labelled l WHERE l.date_block_num < t.p) AS m
+  FROM (SELECT unnest(range(28, 34)) AS p) t),
+long AS (
+  SELECT date_block_num, 'last_month' AS model, y, CASE WHEN dormant THEN 0 ELSE last_month END AS p FROM scored
+  UNION ALL SELECT date_block_num, 'roll3', y, CASE WHEN dormant THEN 0 ELSE roll3 END FROM scored
+  UNION ALL SELECT s.date_block_num, 'train_mean', s.y, CASE WHEN s.dormant THEN 0 ELSE tm.m END
+  FROM scored s JOIN train_means tm USING (date_block_num))
+SELECT CAST(date_block_num AS INT) AS date_block_num, model, COUNT(*) AS rows, sqrt(AVG((y - p) * (y - p))) AS rmse
+FROM long GROUP BY date_block_num, model
+""")
