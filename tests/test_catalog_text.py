@@ -12,6 +12,7 @@ import pytest
 
 from conftest import data_root
 from tillcast.plans import catalog as CT
+from tillcast.plans import preparation as PR
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -136,3 +137,25 @@ def test_group_adjacent_names(spark):
         assert step in (0, 1)
         if not 55 <= score < 75:
             assert step == (1 if score < 65 else 0), (ids[i], names[i], names[i + 1], score)
+
+
+SHOP_KEYWORDS = ["мтрц", "трц", "трк", "тц", "тк"]
+
+
+def shop_type_of(name: str) -> str:
+    s = "".join(ch for ch in name.lower() if ch.isalpha() or ch.isdigit() or ch == "_" or ch.isspace())
+    s = "".join(ch for ch in s if not ch.isdigit()).strip()
+    return next((k for k in SHOP_KEYWORDS if k in s), "NO_DATA")
+
+
+def test_shop_type_rule_examples():
+    assert shop_type_of('Город МТРЦ "Север" 2') == "мтрц"
+    assert shop_type_of("Склад") == "NO_DATA"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_shop_type(spark, folder):
+    shops = pd.read_parquet(os.path.join(data_root(), folder, "shops.parquet"))
+    want = {r.shop_id: shop_type_of(r.shop_name) for r in shops.itertuples()}
+    got = {r["shop_id"]: r["shop_type"] for r in PR.shop_type(spark, os.path.join(data_root(), folder)).collect()}
+    assert got == want

@@ -369,3 +369,24 @@ long AS (
 SELECT CAST(date_block_num AS INT) AS date_block_num, model, COUNT(*) AS rows, sqrt(AVG((y - p) * (y - p))) AS rmse
 FROM long GROUP BY date_block_num, model
 """)
+STACK_MATRIX_SQL = with_clean_cells("""
+SELECT l.shop_id, l.item_id, CAST(l.date_block_num AS INT) AS date_block_num,
+       LEAST(GREATEST(l.target_lag_1, 0), 20) AS lag1, LEAST(GREATEST(r.target_roll_3_mean, 0), 20) AS roll3,
+       LEAST(GREATEST(r.target_roll_6_mean, 0), 20) AS roll6, LEAST(GREATEST(r.target_roll_12_mean, 0), 20) AS roll12,
+       CASE WHEN l.date_block_num <= 33 THEN LEAST(GREATEST(l.target, 0), 20) END AS label,
+       l.date_block_num <= 33 AS is_train
+FROM lags l JOIN rolls r USING (shop_id, item_id, date_block_num)
+WHERE l.date_block_num BETWEEN 28 AND 34
+""")
+TIME_SPLIT_SQL = with_clean_cells(""",
+labelled AS (
+  SELECT date_block_num, CASE WHEN date_block_num <= 33 THEN LEAST(GREATEST(target, 0), 20) END AS y FROM panel),
+folds AS (SELECT unnest(range(28, 35)) AS fold)
+SELECT CAST(f.fold AS INT) AS fold,
+       (SELECT COUNT(*) FROM labelled l WHERE l.date_block_num < f.fold) AS train_rows,
+       (SELECT COUNT(*) FROM labelled l WHERE l.date_block_num = f.fold) AS test_rows,
+       (SELECT SUM(y) FROM labelled l WHERE l.date_block_num < f.fold) AS train_label_sum,
+       CASE WHEN f.fold <= 33 THEN (SELECT SUM(y) FROM labelled l WHERE l.date_block_num = f.fold) END
+         AS test_label_sum
+FROM folds f
+""")
