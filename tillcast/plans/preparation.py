@@ -309,3 +309,20 @@ READ_INPUTS_SQL = " UNION ALL ".join(
     f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows"
     for t in ["sales_daily", "catalog_items", "categories", "shops", "requests", "city_sizes", "work_calendar",
               "name_translations"])
+ENCODE_LABELS_SQL = "WITH city AS (" + SHOP_CITY_SQL + "), bcat AS (" + BROAD_CATEGORY_SQL + """),
+vals AS (
+  SELECT 'city' AS attribute, CAST(shop_id AS VARCHAR) AS entity_key, city AS value FROM city
+  UNION ALL SELECT 'broad_cat', CAST(item_category_id AS VARCHAR), broad_cat FROM bcat),
+codes AS (
+  SELECT attribute, value, CAST(ROW_NUMBER() OVER (PARTITION BY attribute ORDER BY value) - 1 AS INT) AS code
+  FROM (SELECT DISTINCT attribute, value FROM vals WHERE value IS NOT NULL))
+SELECT v.attribute, v.entity_key, v.value, COALESCE(c.code, -1) AS code
+FROM vals v LEFT JOIN codes c USING (attribute, value)
+"""
+ATTACH_CITY_SIZE_SQL = "WITH city AS (" + SHOP_CITY_SQL + """),
+kept AS (
+  SELECT replace(trans_city, ' ', '') AS name, city_size FROM city_sizes
+  WHERE replace(trans_city, ' ', '') IN (SELECT city FROM city WHERE city IS NOT NULL)),
+filled AS (SELECT name, COALESCE(city_size, (SELECT AVG(city_size) FROM kept)) AS city_size FROM kept)
+SELECT c.shop_id, c.city, f.city_size FROM city c LEFT JOIN filled f ON f.name = c.city
+"""
