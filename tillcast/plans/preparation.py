@@ -326,3 +326,19 @@ kept AS (
 filled AS (SELECT name, COALESCE(city_size, (SELECT AVG(city_size) FROM kept)) AS city_size FROM kept)
 SELECT c.shop_id, c.city, f.city_size FROM city c LEFT JOIN filled f ON f.name = c.city
 """
+PREPROCESS_SALES_SQL = with_clean_cells(""",
+city AS (""" + SHOP_CITY_SQL + """),
+out_cities AS (SELECT DISTINCT c.city FROM clean cl JOIN city c USING (shop_id) WHERE c.city IS NOT NULL),
+sized AS (
+  SELECT replace(trans_city, ' ', '') AS name, city_size FROM city_sizes
+  WHERE replace(trans_city, ' ', '') IN (SELECT city FROM out_cities)),
+filled AS (SELECT name, COALESCE(city_size, (SELECT AVG(city_size) FROM sized)) AS city_size FROM sized),
+cal AS (""" + ATTACH_CALENDAR_SQL + """)
+SELECT CAST(strptime(cl.date, '%d.%m.%Y') AS DATE) AS date, CAST(cl.date_block_num AS INT) AS date_block_num,
+       cl.shop_id, cl.item_id, cl.item_price, cl.item_cnt_day, cl.item_price * cl.item_cnt_day AS revenue,
+       i.item_category_id, c.city, f.city_size, cal.mdays, cal.hdays
+FROM clean cl LEFT JOIN catalog_items i USING (item_id) LEFT JOIN city c USING (shop_id)
+LEFT JOIN filled f ON f.name = c.city LEFT JOIN cal USING (date_block_num)
+""")
+OBSERVED_ATTRIBUTES_SQL = ("SELECT DISTINCT date_block_num, shop_id, city, city_size, mdays, hdays FROM ("
+                           + PREPROCESS_SALES_SQL + ")")
