@@ -17,6 +17,7 @@ from tillcast.operators import temporal as TP
 from tillcast.operators.cells import CELL, PERIOD
 from tillcast.operators.stats import exact_quantiles
 from tillcast.plans.context import SalesData, with_clean_cells
+from tillcast.plans.preparation import SHOP_CITY_SQL
 from tillcast.session import stage_dir
 from tillcast.sources.sinks import load_stage
 
@@ -387,3 +388,38 @@ banded AS (
 SELECT CAST(date_block_num AS INT) AS date_block_num, CAST(price_band AS INT) AS price_band, COUNT(*) AS rows
 FROM banded GROUP BY date_block_num, price_band
 """)
+FILL_FROM_GROUP_MAX_SQL = with_clean_cells(""",
+item_units AS (SELECT item_id, date_block_num, SUM(target) AS u FROM cells GROUP BY item_id, date_block_num),
+v AS (
+  SELECT g.shop_id, g.item_id, g.date_block_num,
+         CASE WHEN g1.shop_id IS NULL THEN 0 ELSE COALESCE(u1.u, 0) END AS v1,
+         CASE WHEN g2.shop_id IS NULL THEN 0 ELSE COALESCE(u2.u, 0) END AS v2,
+         CASE WHEN g3.shop_id IS NULL THEN 0 ELSE COALESCE(u3.u, 0) END AS v3
+  FROM grid g
+  LEFT JOIN grid g1 ON g1.shop_id = g.shop_id AND g1.item_id = g.item_id AND g1.date_block_num = g.date_block_num - 1
+  LEFT JOIN grid g2 ON g2.shop_id = g.shop_id AND g2.item_id = g.item_id AND g2.date_block_num = g.date_block_num - 2
+  LEFT JOIN grid g3 ON g3.shop_id = g.shop_id AND g3.item_id = g.item_id AND g3.date_block_num = g.date_block_num - 3
+  LEFT JOIN item_units u1 ON u1.item_id = g.item_id AND u1.date_block_num = g.date_block_num - 1
+  LEFT JOIN item_units u2 ON u2.item_id = g.item_id AND u2.date_block_num = g.date_block_num - 2
+  LEFT JOIN item_units u3 ON u3.item_id = g.item_id AND u3.date_block_num = g.date_block_num - 3),
+mx AS (SELECT item_id, date_block_num, MAX(v1) AS m1, MAX(v2) AS m2, MAX(v3) AS m3 FROM v
+       GROUP BY item_id, date_block_num)
+SELECT v.shop_id, v.item_id, v.date_block_num,
+       CAST(CASE WHEN v1 <> 0 THEN v1 WHEN m1 <> 0 THEN m1 ELSE 0 END AS DOUBLE) AS item_units_lag_1,
+       CAST(CASE WHEN v2 <> 0 THEN v2 WHEN m2 <> 0 THEN m2 ELSE 0 END AS DOUBLE) AS item_units_lag_2,
+       CAST(CASE WHEN v3 <> 0 THEN v3 WHEN m3 <> 0 THEN m3 ELSE 0 END AS DOUBLE) AS item_units_lag_3
+FROM v JOIN mx USING (item_id, date_block_num)
+""")
+DAILY_RATE_MEANS_SQL = "WITH rates AS (" + DAILY_RATE_SQL + "), city AS (" + SHOP_CITY_SQL + """),
+r AS (SELECT r.*, i.item_category_id, c.city FROM rates r LEFT JOIN catalog_items i USING (item_id)
+      LEFT JOIN city c USING (shop_id))
+SELECT 'shop_cat' AS level, CAST(shop_id AS VARCHAR) AS key1, CAST(item_category_id AS VARCHAR) AS key2,
+       CAST(date_block_num AS INT) AS date_block_num, AVG(item_cnt_day_avg) AS rate_mean
+FROM r WHERE item_category_id IS NOT NULL GROUP BY shop_id, item_category_id, date_block_num
+UNION ALL
+SELECT 'city_item', city, CAST(item_id AS VARCHAR), CAST(date_block_num AS INT), AVG(item_cnt_day_avg)
+FROM r WHERE city IS NOT NULL GROUP BY city, item_id, date_block_num
+UNION ALL
+SELECT 'city_cat', city, CAST(item_category_id AS VARCHAR), CAST(date_block_num AS INT), AVG(item_cnt_day_avg)
+FROM r WHERE city IS NOT NULL AND item_category_id IS NOT NULL GROUP BY city, item_category_id, date_block_num
+"""
