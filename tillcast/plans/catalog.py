@@ -38,3 +38,13 @@ def group_adjacent_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return CT.one_hot_categories(_items(spark, data_dir), read_table(spark, data_dir, "categories"))
+
+
+# Independent SQL (DuckDB) of the one-hot job, over tables registered under their names.
+ONE_HOT_ATTRIBUTES_SQL = """
+WITH cats AS (SELECT item_category_id, ROW_NUMBER() OVER (ORDER BY item_category_id) - 1 AS pos FROM categories),
+width AS (SELECT COUNT(*) - 1 AS n FROM categories),
+placed AS (SELECT i.item_id, c.pos FROM catalog_items i LEFT JOIN cats c USING (item_category_id))
+SELECT p.item_id, CAST([CASE WHEN p.pos = k THEN 1 ELSE 0 END FOR k IN range(0, w.n)] AS INT[]) AS cat_onehot
+FROM placed p CROSS JOIN width w
+"""

@@ -342,3 +342,24 @@ LEFT JOIN filled f ON f.name = c.city LEFT JOIN cal USING (date_block_num)
 """)
 OBSERVED_ATTRIBUTES_SQL = ("SELECT DISTINCT date_block_num, shop_id, city, city_size, mdays, hdays FROM ("
                            + PREPROCESS_SALES_SQL + ")")
+SHOP_TYPE_SQL = r"""
+SELECT shop_id, CASE
+  WHEN contains(clean, 'мтрц') THEN 'мтрц' WHEN contains(clean, 'трц') THEN 'трц'
+  WHEN contains(clean, 'трк') THEN 'трк' WHEN contains(clean, 'тц') THEN 'тц'
+  WHEN contains(clean, 'тк') THEN 'тк' ELSE 'NO_DATA' END AS shop_type
+FROM (SELECT shop_id, trim(regexp_replace(regexp_replace(lower(shop_name), '[^\p{L}\p{Nd}_\s]', '', 'g'),
+                                          '\p{Nd}', '', 'g')) AS clean FROM shops)
+"""
+TRANSLATION_STAGE_SQL = "WITH bi AS (" + BROAD_ITEM_SQL + "), bc AS (" + BROAD_CATEGORY_SQL + "), st AS (" + \
+    SHOP_TYPE_SQL + """),
+tr AS (SELECT DISTINCT name_kind, source_name, translated_name FROM name_translations)
+SELECT 'item' AS entity, i.item_id AS entity_id, i.item_name AS source_name, t.translated_name, bi.broad_item AS label
+FROM catalog_items i LEFT JOIN tr t ON t.name_kind = 'item' AND t.source_name = i.item_name LEFT JOIN bi USING (item_id)
+UNION ALL
+SELECT 'category', CAST(c.item_category_id AS BIGINT), c.item_category_name, t.translated_name, bc.broad_cat
+FROM categories c LEFT JOIN tr t ON t.name_kind = 'category' AND t.source_name = c.item_category_name
+LEFT JOIN bc USING (item_category_id)
+UNION ALL
+SELECT 'shop', s.shop_id, s.shop_name, t.translated_name, st.shop_type
+FROM shops s LEFT JOIN tr t ON t.name_kind = 'shop' AND t.source_name = s.shop_name LEFT JOIN st USING (shop_id)
+"""
