@@ -48,3 +48,11 @@ placed AS (SELECT i.item_id, c.pos FROM catalog_items i LEFT JOIN cats c USING (
 SELECT p.item_id, CAST([CASE WHEN p.pos = k THEN 1 ELSE 0 END FOR k IN range(0, w.n)] AS INT[]) AS cat_onehot
 FROM placed p CROSS JOIN width w
 """
+CLEAN_ITEM_NAMES_SQL = r"""
+SELECT item_id, clean_name, CAST(length(item_name) AS INT) AS name_length, CAST(length(clean_name) AS INT) AS clean_length
+FROM (SELECT item_id, item_name,
+             lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(item_name,
+               '\[[^\]]*\]', '', 'g'), '\([^)]*\)', '', 'g'), '[^A-Za-zА-Яа-я0-9 ]', '', 'g'), '\s{2,}', ' ', 'g'))
+               AS clean_name
+      FROM catalog_items)
+"""

@@ -363,3 +363,11 @@ UNION ALL
 SELECT 'shop', s.shop_id, s.shop_name, t.translated_name, st.shop_type
 FROM shops s LEFT JOIN tr t ON t.name_kind = 'shop' AND t.source_name = s.shop_name LEFT JOIN st USING (shop_id)
 """
+INGEST_SALES_FILES_SQL = """
+WITH parsed AS (SELECT *, CAST(try_strptime(date, '%d.%m.%Y') AS DATE) AS d FROM sales_daily)
+SELECT d AS date, CAST(date_block_num AS INT) AS date_block_num, shop_id, item_id, item_price, item_cnt_day
+FROM parsed
+WHERE d IS NOT NULL AND date_block_num = (year(d) - 2013) * 12 + month(d) - 1 AND date_block_num BETWEEN 0 AND 33
+  AND item_price IS NOT NULL AND item_price > 0 AND item_price < 51000
+  AND item_cnt_day IS NOT NULL AND item_cnt_day <= 1000
+"""
