@@ -127,7 +127,7 @@ def _solve(k: int):
     return solve
 
 
-def top_products(queries: DataFrame, data: DataFrame, k: int = 20, pivot_count: int = 32,
+def top_products(queries: DataFrame, data: DataFrame, k: int = 20, most_pivots: int = 4096,
                  group_queries: int = 1024, block_rows: int = 16384) -> DataFrame:
     """The ``k`` rows of ``data`` with the highest inner product for each row of ``queries``.
 
@@ -135,14 +135,16 @@ def top_products(queries: DataFrame, data: DataFrame, k: int = 20, pivot_count:
     id; ties go to the smaller id; fewer than ``k`` candidates are all returned. Returns
     ``query_id, rank, vec_id, score``. An empty side gives an empty result.
 
-    ``pivot_count`` rows with the smallest id hashes serve as pivots; they steer only the
-    amount of work. Query cells of more than about ``group_queries`` rows are split, and
+    The rows with the smallest id hashes serve as pivots, one for ``group_queries`` queries and
+    ``most_pivots`` at most; they steer only the amount of work. Query cells of more than about
+    ``group_queries`` rows are split, and
     data rows are dealt into blocks of about ``block_rows``, so that a vector repeated on a
     large share of the rows never fills one task.
     """
     spark = data.sparkSession
     data = stored(data, "vectors")
-    seeds = data.orderBy(F.xxhash64("id"), "id").limit(pivot_count).collect()
+    wanted = min(most_pivots, max(4, -(-queries.count() // group_queries)))
+    seeds = data.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()
     if not seeds:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = np.unique(np.array([r["vector"] for r in seeds], dtype=np.float64), axis=0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.decontaminate import find_contamination, is_contaminated
 from tillcast.llm.nearest_vectors import top_products, usable_vectors
 from tillcast.llm.storage import read_table
 
@@ -13,3 +14,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best partners of every twentieth embedding among all others."""
     vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     return top_products(vectors.where(F.col("id") % 20 == 0), vectors, k=20)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every document repeats the benchmark's texts, and which items."""
+    found = find_contamination(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                               read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"))
