@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.decontaminate import find_contamination, is_contaminated
+from tillcast.llm.labels import held_out, labelled_texts
 from tillcast.llm.nearest_vectors import top_products, usable_vectors
+from tillcast.llm.quality_rules import fit_rules, score_quality
 from tillcast.llm.storage import read_table
 
 
@@ -24,3 +26,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by rules fitted on at most 20,000 labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_rules(labelled_texts(docs, read_table(spark, data_dir, "labels"), "quality",
+                                     folds=3, fold=1, most_rows=20_000))
+    return score_quality(docs, model).select(
+        "doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
