@@ -10,6 +10,7 @@ from tillcast.llm.labels import held_out, labelled_texts
 from tillcast.llm.nearest_vectors import top_products, usable_vectors
 from tillcast.llm.quality_rules import fit_rules, score_quality
 from tillcast.llm.storage import read_table
+from tillcast.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +37,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, by a model fitted on at most 20,000 labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(labelled_texts(docs, read_table(spark, data_dir, "labels"), "toxic",
+                                        folds=4, fold=2, most_rows=20_000))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
