@@ -9,6 +9,7 @@ from tillcast.llm.decontaminate import find_contamination, is_contaminated
 from tillcast.llm.labels import held_out, labelled_texts
 from tillcast.llm.nearest_vectors import top_products, usable_vectors
 from tillcast.llm.quality_rules import fit_rules, score_quality
+from tillcast.llm.secret_scan import find_secrets, judge_secrets
 from tillcast.llm.storage import read_table
 from tillcast.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -47,3 +48,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, judged by how many documents and sources share them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    judged = judge_secrets(find_secrets(docs), repository=F.col("doc_id"), owner=F.col("source"))
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    verdicts = lambda name: F.size(F.filter("verdicts", lambda v: v["verdict"] == name)).cast("long")
+    return judged.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+        count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"), verdicts("live").alias("n_live"),
+        verdicts("example").alias("n_example"))
