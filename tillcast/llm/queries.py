@@ -10,8 +10,9 @@ from tillcast.llm.labels import held_out, labelled_texts
 from tillcast.llm.nearest_vectors import top_products, usable_vectors
 from tillcast.llm.quality_rules import fit_rules, score_quality
 from tillcast.llm.secret_scan import find_secrets, judge_secrets
-from tillcast.llm.storage import read_table
+from tillcast.llm.storage import read_table, working_folder
 from tillcast.llm.toxicity import fit_toxicity, score_toxicity
+from tillcast.llm.warc import read_archives, write_archives
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"), verdicts("live").alias("n_live"),
         verdicts("example").alias("n_example"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in the web archives written from the table says."""
+    folder = working_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder, with_payload=False).where("problem is null").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
