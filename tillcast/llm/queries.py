@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.decontaminate import find_contamination, is_contaminated
 from tillcast.llm.labels import held_out, labelled_texts
 from tillcast.llm.nearest_vectors import top_products, usable_vectors
+from tillcast.llm.packing import pack_documents
 from tillcast.llm.quality_rules import fit_rules, score_quality
 from tillcast.llm.secret_scan import find_secrets, judge_secrets
 from tillcast.llm.storage import read_table, working_folder
@@ -73,3 +74,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(read_table(spark, data_dir, "pages"), folder)
     return read_archives(spark, folder, with_payload=False).where("problem is null").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences of five permitted lengths that hold all documents."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
