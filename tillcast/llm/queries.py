@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillcast.llm.decontaminate import find_contamination, is_contaminated
 from tillcast.llm.labels import held_out, labelled_texts
 from tillcast.llm.nearest_vectors import top_products, usable_vectors
 from tillcast.llm.packing import pack_documents
+from tillcast.llm.pseudonyms import pseudonymise
 from tillcast.llm.quality_rules import fit_rules, score_quality
 from tillcast.llm.secret_scan import find_secrets, judge_secrets
 from tillcast.llm.storage import read_table, working_folder
@@ -79,3 +82,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of five permitted lengths that hold all documents."""
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal data.
+
+    The key is the setting ``spark.tillcast.pseudonymKey``; without one, a new key links equal
+    values within this run only.
+    """
+    key = spark.conf.get("spark.tillcast.pseudonymKey", None) or secrets.token_hex(16)
+    return pseudonymise(read_table(spark, data_dir, "documents"), key)
