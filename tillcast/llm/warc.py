@@ -139,8 +139,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2020-01-01T00:00:
         F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = keys.join(stored(owners, "payload-owners"), "digest") \
         .where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
-    files = max(1, -(-(keys.agg(F.sum("size")).first()[0] or 0) // archive_bytes),
-                pages.sparkSession.sparkContext.defaultParallelism)
+    # With fewer partitions than a join's default the join would shuffle the payloads again.
+    files = max(-(-(keys.agg(F.sum("size")).first()[0] or 0) // archive_bytes),
+                int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = keyed.repartition(files, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
     trained = _trained_dictionary(pages, dictionary_pages, dictionary_bytes)
 
