@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.decontaminate import find_contamination, is_contaminated
 from tillcast.llm.labels import held_out, labelled_texts
 from tillcast.llm.nearest_vectors import top_products, usable_vectors
+from tillcast.llm.ngram_join import similar_groups
 from tillcast.llm.packing import pack_documents
 from tillcast.llm.pseudonyms import pseudonymise
 from tillcast.llm.quality_rules import fit_rules, score_quality
@@ -92,3 +93,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get("spark.tillcast.pseudonymKey", None) or secrets.token_hex(16)
     return pseudonymise(read_table(spark, data_dir, "documents"), key)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 85 % or more equal runs of four words."""
+    return similar_groups(read_table(spark, data_dir, "documents"), width=4, percent=85)
