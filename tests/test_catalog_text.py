@@ -10,7 +10,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from sql_comparison import data_root
 from tillcast.plans import catalog as CT
 from tillcast.plans import preparation as PR
 

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import data_root, duck_for
+from sql_comparison import data_root, duck_for
 from tillcast.operators import models as M
 from tillcast.plans import modelling as MD
 from tillcast.plans import reports as RP
