@@ -1,13 +1,15 @@
 """Text column expressions over shop, category and item names.
 
-All run inside the JVM. Patterns that rely on ``\\w`` or ``\\s`` carry ``(?U)`` so that
+All but ``subsequence_similarity`` run inside the JVM. Patterns that rely on ``\\w`` or ``\\s`` carry ``(?U)`` so that
 Cyrillic letters and Unicode white space count the way they do in Python.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast import defaults as D
 
@@ -115,7 +117,8 @@ def partial_similarity(a, b) -> Column:
     """0-100 similarity of the shorter string to its best equal-length window of the longer.
 
     Each window is scored ``1 - levenshtein / length``; the best window wins. Empty input
-    scores 0. Computed with ``transform`` over window offsets, so it stays in the JVM.
+    scores 0. Computed with ``transform`` over window offsets, so it stays in the JVM. It never
+    exceeds ``subsequence_similarity``.
     """
     a, b = _col(a), _col(b)
     short = F.when(F.length(a) <= F.length(b), a).otherwise(b)
@@ -126,3 +129,31 @@ def partial_similarity(a, b) -> Column:
     best = F.array_min(dists)
     score = F.round(F.lit(100.0) * (F.lit(1.0) - best / m)).cast("int")
     return F.when(a.isNull() | b.isNull() | (m == 0), F.lit(0)).otherwise(score)
+
+
+def common_subsequence(a: str, b: str) -> int:
+    """Length of the longest common subsequence, one bit of an integer per character of ``a``."""
+    places: dict[str, int] = {}
+    for i, char in enumerate(a):
+        places[char] = places.get(char, 0) | 1 << i
+    every = free = (1 << len(a)) - 1
+    for char in b:
+        matched = free & places.get(char, 0)
+        free = (free + matched | free - matched) & every
+    return len(a) - free.bit_count()
+
+
+@F.pandas_udf(T.IntegerType())
+def subsequence_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+    """0-100 share of the shorter string that its best equal-length window of the longer one has
+    in the same order; null if either is null, 0 if either is empty."""
+
+    def score(x, y):
+        if x is None or y is None:
+            return None
+        short, long = sorted((x, y), key=len)
+        size = len(short)
+        best = max(common_subsequence(short, long[i:i + size]) for i in range(len(long) - size + 1))
+        return round(100 * best / size) if size else 0
+
+    return pd.Series([score(x, y) for x, y in zip(a, b)], dtype="Int32")
