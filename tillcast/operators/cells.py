@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from tillcast import defaults as D
 from tillcast.functions.calendar import parse_sale_date
 from tillcast.operators.cleaning import CELL, canonicalize_shops, exclude_shops, filter_outliers
-from tillcast.operators.joins import join_within_key
+from tillcast.operators.joins import join_shop_lists
 
 PAIR = ["shop_id", "item_id"]
 PERIOD = "date_block_num"
@@ -54,15 +54,15 @@ def dense_grid(cells: DataFrame, requests: DataFrame, horizon: int = D.HORIZON_P
     """Per history period, every shop that sold crossed with every item that sold; for the
     horizon, every requested shop crossed with every requested item.
 
-    The per-period shop list (bounded by shops x periods) is measured and broadcast, so
-    the item side keeps its partitioning and no period lands in a single task.
+    Each period's shops come as one list, and there are as many lists as periods, so they are
+    broadcast: the item side keeps its partitioning and no period lands in a single task.
     """
     shops_p = cells.select(PERIOD, "shop_id").distinct()
     items_p = cells.select(PERIOD, "item_id").distinct()
-    hist = join_within_key(items_p, shops_p, PERIOD)
+    hist = join_shop_lists(items_p, shops_p)
     req_shops = requests.select("shop_id").distinct().withColumn(PERIOD, F.lit(horizon).cast("int"))
     req_items = requests.select("item_id").distinct().withColumn(PERIOD, F.lit(horizon).cast("int"))
-    fut = join_within_key(req_items, req_shops, PERIOD)
+    fut = join_shop_lists(req_items, req_shops)
     return hist.select(*CELL).unionByName(fut.select(*CELL))
 
 

@@ -1,28 +1,16 @@
-"""Join helpers whose broadcast side is bounded by a measured size."""
+"""Joins whose broadcast side is bounded by a table of fixed size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by these helpers.
-MAX_BROADCAST_ROWS = 1_000_000
 
+def join_shop_lists(items: DataFrame, shops: DataFrame, key: str = "date_block_num") -> DataFrame:
+    """Every item of a period with every shop of that period.
 
-def join_within_key(big: DataFrame, small: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                    salt_buckets: int = 64, salt_col: str = "item_id") -> DataFrame:
-    """Inner join on a low-cardinality ``key`` (such as the period) where ``small`` holds
-    several rows per key value.
-
-    A plain shuffle join on such a key puts each key value, and so all its output, in one
-    task. When ``small`` is measured to fit, it is broadcast and ``big`` keeps its own
-    partitioning. Otherwise ``small`` is replicated over ``salt_buckets`` salts and ``big``
-    is spread over them by a hash of ``salt_col``, so each key value is split into that
-    many tasks.
+    The chain has a fixed number of shops and periods, so one row per period that lists its
+    shops is small at any amount of sales.
     """
-    n = small.count()
-    if n <= max_broadcast_rows:
-        return big.join(F.broadcast(small), key)
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(salt_col), F.lit(salt_buckets)).cast("int"))
-    return salted_big.join(salted_small, [key, "_salt"]).drop("_salt")
+    lists = shops.groupBy(key).agg(F.collect_set("shop_id").alias("_shops"))
+    return items.join(F.broadcast(lists), key).withColumn("shop_id", F.explode("_shops")).drop("_shops")

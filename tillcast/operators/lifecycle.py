@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -13,11 +13,16 @@ from tillcast.operators.cells import CELL, PERIOD, pair_window
 NO_SALE_DAYS = 9999
 
 
-def month_bounds(spark: SparkSession, last_period: int = D.HORIZON_PERIOD,
-                 origin_year: int = D.ORIGIN_YEAR) -> DataFrame:
-    """First and last day, length, calendar month and season index of every period."""
+def periods_through_forecast(sales: DataFrame) -> DataFrame:
+    """Every period from the first to the one after the last sales."""
+    return sales.agg(F.max(PERIOD).cast("int").alias("last")).select(
+        F.explode(F.sequence(F.lit(0), F.col("last") + 1)).alias(PERIOD))
+
+
+def month_bounds(periods: DataFrame, origin_year: int = D.ORIGIN_YEAR) -> DataFrame:
+    """First and last day, length, calendar month and season index of each period."""
     p = F.col(PERIOD)
-    return (spark.range(0, last_period + 1).select(F.col("id").cast("int").alias(PERIOD))
+    return (periods
             .select(PERIOD, month_start(p, origin_year).alias("month_start"),
                     month_end(p, origin_year).alias("month_end"))
             .select(PERIOD, "month_start", "month_end",

@@ -29,7 +29,7 @@ PRESETS = {
     "depth7": dict(maxDepth=7, stepSize=0.05, subsamplingRate=0.6, maxIter=100, seed=128),
     "column_sampled": dict(maxDepth=7, stepSize=0.04, subsamplingRate=0.6, featureSubsetStrategy="0.6",
                            maxIter=100, seed=128),
-    # A lighter learner for repeated backtests on small machines.
+    # Fewer, faster-learning rounds: backtests fit it once for every scored period.
     "quick": dict(maxDepth=5, minInstancesPerNode=20, subsamplingRate=0.8, stepSize=0.2, maxIter=20, seed=128),
 }
 
@@ -62,6 +62,21 @@ def boosted(preset: str | dict = "quick", **overrides) -> GBTRegressor:
                         lossType="squared", maxBins=64, **params)
 
 
+def after_rounds(model, data: DataFrame, rounds: dict, name: str) -> DataFrame:
+    """Predictions of a boosted model after fewer rounds: one copy of ``data`` per entry of
+    ``rounds``, which maps an id (column ``name``) to a number of trees.
+
+    Boosting adds trees one after the other, so its first k are the model of k rounds.
+    """
+    kept, parts = data.columns, []
+    for i, tree in enumerate(model.trees):
+        data = tree.setFeaturesCol("features").setPredictionCol(f"_tree_{i}").transform(data)
+        parts.append(F.col(f"_tree_{i}") * float(model.treeWeights[i]))
+    each = F.array(*(F.struct(F.lit(key).alias(name), sum(parts[1:k], parts[0]).alias("prediction"))
+                     for key, k in rounds.items()))
+    return data.select(*kept, F.explode(each).alias("_each")).select(*kept, "_each.*")
+
+
 def linear() -> LinearRegression:
     """Ordinary least squares with intercept, solved by distributed normal equations."""
     return LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",

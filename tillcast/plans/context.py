@@ -82,7 +82,7 @@ class SalesData:
 
     @cached_property
     def bounds(self) -> DataFrame:
-        return LC.month_bounds(self.spark)
+        return LC.month_bounds(self.spark.range(D.HORIZON_PERIOD + 1).select(F.col("id").cast("int").alias(C.PERIOD)))
 
     @cached_property
     def calendar(self) -> DataFrame:

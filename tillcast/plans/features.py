@@ -42,7 +42,7 @@ def period_slice(spark: SparkSession, data_dir: str, first: int = 19, last: int
                  out_dir: str | None = None) -> DataFrame:
     """Lags computed on all periods, then only periods first..last stored by period."""
     panel = SalesData(spark, data_dir, store=False).lag_panel.select(*CELL, *LAG_COLS)
-    path = out_dir or stage_dir(spark, "lag_panel_slice")
+    path = out_dir or stage_dir(spark, "lag_panel_slice", data_dir)
     (panel.filter(F.col(PERIOD).between(first, last)).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(PERIOD).parquet(path))
     return load_stage(spark, path).select(*CELL, *LAG_COLS).withColumn(PERIOD, F.col(PERIOD).cast("int"))

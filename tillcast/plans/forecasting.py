@@ -24,7 +24,7 @@ def naive_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     sd = SalesData(spark, data_dir, store=False)
     dormant = sd.dormant(D.HORIZON_PERIOD, D.DORMANT_LOOKBACK)
     fc = B.recent_mean_forecast(sd.cells, sd.requests, dormant)
-    path = out_dir or stage_dir(spark, "naive_forecast")
+    path = out_dir or stage_dir(spark, "naive_forecast", data_dir)
     export_csv(fc, path, ["ID", "item_cnt_month"], ["ID"])
     return read_csv(spark, path, SUBMISSION)
 
@@ -49,7 +49,7 @@ def dormant_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = (req.join(sd.requests.select("ID", "item_id").join(dormant, "item_id", "left_semi").select("ID"),
                     "ID", "left_semi")
            .select("ID", "shop_id", "item_id", F.lit(0).alias("open")))
-    path = out_dir or stage_dir(spark, "dormant_requests")
+    path = out_dir or stage_dir(spark, "dormant_requests", data_dir)
     export_csv(out, path, ["ID", "shop_id", "item_id", "open"], ["ID"])
     schema = T.StructType([T.StructField("ID", T.LongType()), T.StructField("shop_id", T.LongType()),
                            T.StructField("item_id", T.LongType()), T.StructField("open", T.IntegerType())])

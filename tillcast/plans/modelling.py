@@ -5,9 +5,8 @@ Each job takes (spark, data_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,8 @@ from tillcast.operators import temporal as TP
 from tillcast.operators.cells import CELL, PERIOD
 from tillcast.plans.context import SalesData, materialize, with_clean_cells
 from tillcast.session import stage_dir
-from tillcast.sources.sinks import export_csv, load_predictions, read_csv, save_predictions
+from tillcast.sources.cell_store import batch_fingerprint
+from tillcast.sources.sinks import export_csv, load_if_stored, load_predictions, read_csv, save_predictions
 
 LAG_COLS = [TP.lag_name("target", k) for k in D.LAGS]
 ROLL_COLS = [TP.roll_name("target", n) for n in D.ROLL_SPANS]
@@ -35,19 +35,16 @@ BASE_MODELS = {"lag1": "target_lag_1", "roll3": "target_roll_3_mean", "roll6": "
                "roll12": "target_roll_12_mean"}
 SUBMISSION = T.StructType([T.StructField("ID", T.LongType()), T.StructField("item_cnt_month", T.DoubleType())])
 
-# Parameter sets of the registered sweep: light learners varied in depth, rate and rounds.
-SWEEP_SETS = [
-    dict(maxDepth=4, stepSize=0.2, maxIter=15, subsamplingRate=0.8, seed=128),
-    dict(maxDepth=6, stepSize=0.2, maxIter=15, subsamplingRate=0.8, seed=128),
-    dict(maxDepth=5, stepSize=0.1, maxIter=25, subsamplingRate=0.8, seed=128),
-    dict(maxDepth=5, stepSize=0.3, maxIter=10, subsamplingRate=0.6, seed=128),
-    dict(maxDepth=3, stepSize=0.3, maxIter=20, subsamplingRate=1.0, seed=128),
-    dict(maxDepth=7, stepSize=0.15, maxIter=10, subsamplingRate=0.6, minInstancesPerNode=20, seed=128),
-]
+# Parameter sets of the sweep: a shallow and a deep learner, each after three numbers of rounds.
+# Sets that differ in their rounds only share one fit per scored period.
+SWEEP_SETS = [dict(maxDepth=depth, stepSize=step, maxIter=rounds, subsamplingRate=0.8, seed=128)
+              for depth, step in ((3, 0.3), (5, 0.2)) for rounds in (4, 8, 12)]
 
 
-def _run_key(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the boosted model for exactly these sales is stored; changed sales get a new place."""
+    sales = SalesData(spark, data_dir, store=False).inputs.sales
+    return stage_dir(spark, f"boosted_model-{batch_fingerprint(sales)}", data_dir)
 
 
 def model_frame(sd: SalesData) -> DataFrame:
@@ -135,8 +132,8 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _boosted_model(spark: SparkSession, data_dir: str, sd: SalesData | None = None):
     """Fit (or reload) the boosted model trained on periods 0-32 with the backtest preset."""
-    path = stage_dir(spark, f"boosted_model_{_run_key(data_dir)}")
-    if os.path.exists(os.path.join(path, "metadata")):
+    path = _model_path(spark, data_dir)
+    if load_if_stored(spark, f"{path}/treesMetadata") is not None:
         return GBTRegressionModel.load(path), path
     sd = sd or SalesData(spark, data_dir)
     train = materialize(M.spread(M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES)))
@@ -149,7 +146,7 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on periods 0-32 predicting every grid cell of period 33, clipped.
     The fitted model is saved for ``top_features`` and ``model_nodes``."""
     sd = SalesData(spark, data_dir)
-    path = stage_dir(spark, f"boosted_model_{_run_key(data_dir)}")
+    path = _model_path(spark, data_dir)
     train = materialize(M.spread(M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES)))
     model = M.boosted("backtest").fit(train)
     model.write().overwrite().save(path)
@@ -178,10 +175,9 @@ def _backtest_frame(sd: SalesData, periods) -> DataFrame:
     return materialize(M.spread(model_frame(sd).filter(F.col(PERIOD) <= max(periods))))
 
 
-def _walk_forward(sd: SalesData, estimator_factory, periods, parallelism: int = 2,
-                  frame: DataFrame | None = None, dormant: DataFrame | None = None):
-    frame = frame if frame is not None else _backtest_frame(sd, periods)
-    dormant = dormant if dormant is not None else dormant_table(sd, periods)
+def _walk_forward(sd: SalesData, estimator_factory, periods, parallelism: int = 2):
+    frame = _backtest_frame(sd, periods)
+    dormant = dormant_table(sd, periods)
 
     def dormant_at(t):
         return dormant.filter(F.col(PERIOD) == t).select("item_id")
@@ -190,13 +186,14 @@ def _walk_forward(sd: SalesData, estimator_factory, periods, parallelism: int =
                           keep=["city_code", "item_category_id", "seasonal", "target_lag_1"])
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backtest the light boosted learner over periods 28-33; out-of-fold predictions are
+def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          preset: str = "quick") -> DataFrame:
+    """Backtest the ``preset`` learner over periods 28-33; out-of-fold predictions are
     stored per run (model_id) and cell."""
     sd = SalesData(spark, data_dir)
-    preds, metrics = _walk_forward(sd, lambda: M.boosted("quick"), list(D.BACKTEST_PERIODS))
-    path = out_dir or stage_dir(spark, "walk_forward_predictions")
-    save_predictions(preds.withColumn("model_id", F.lit("boosted_quick")), path)
+    preds, metrics = _walk_forward(sd, lambda: M.boosted(preset), list(D.BACKTEST_PERIODS))
+    path = out_dir or stage_dir(spark, "walk_forward_predictions", data_dir)
+    save_predictions(preds.withColumn("model_id", F.lit(f"boosted_{preset}")), path)
     return metrics.select(F.col(PERIOD).cast("int"), "split", "rows", "rmse", "r2")
 
 
@@ -205,25 +202,28 @@ def model_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     own model_id partition (rerunning one set replaces only its partition), then read
     back by model_id and scored."""
     sd = SalesData(spark, data_dir)
-    path = out_dir or stage_dir(spark, "model_sweep_predictions")
+    path = out_dir or stage_dir(spark, "model_sweep_predictions", data_dir)
     periods = list(range(21, D.HORIZON_PERIOD + 1))
     ids = list(range(len(SWEEP_SETS))) if model_ids is None else list(model_ids)
-    frame = _backtest_frame(sd, periods)
+    data = materialize(M.assemble(M.spread(model_frame(sd)), FEATURES).select(*CELL, "label", "features"))
     dormant = materialize(dormant_table(sd, periods))
-
-    def run(mid):
-        params = SWEEP_SETS[mid]
-        preds, _ = _walk_forward(sd, lambda: M.boosted(params), periods, parallelism=2, frame=frame, dormant=dormant)
-        return mid, preds
-
-    # Two parameter sets at a time, two folds each: the fits are concurrent Spark jobs, while
-    # the stored writes stay one after another so that each replaces only its own partition.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        runs = list(pool.map(run, ids))
-    for mid, preds in runs:
-        save_predictions(preds.withColumn("model_id", F.lit(mid).cast("int")), path)
-    stored = load_predictions(spark, path, ids)
-    return (M.score_frame(stored.withColumn(PERIOD, F.col("fold")), by=["model_id", PERIOD])
+    learners: dict[tuple, dict[int, int]] = {}
+    for mid in ids:
+        rest = {k: v for k, v in SWEEP_SETS[mid].items() if k != "maxIter"}
+        learners.setdefault(tuple(rest.items()), {})[mid] = SWEEP_SETS[mid]["maxIter"]
+
+    def run(fold):
+        (params, rounds), t = fold
+        train, test = M.time_split(data, t)
+        model = M.boosted(dict(params), maxIter=max(rounds.values())).fit(train)
+        return M.after_rounds(model, test, rounds, "model_id").withColumn("prediction", clip("prediction"))
+
+    # The fits are concurrent Spark jobs, since one of them leaves cores idle between its passes.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        runs = list(pool.map(run, [(learner, t) for t in periods for learner in learners.items()]))
+    preds = zero_dormant_cells(reduce(DataFrame.unionByName, runs), dormant)
+    save_predictions(preds.select(*CELL, "label", "prediction", "model_id"), path)
+    return (M.score_frame(load_predictions(spark, path, ids), by=["model_id", PERIOD])
             .select(F.col("model_id").cast("int"), F.col(PERIOD).cast("int"), "rows", "rmse"))
 
 
@@ -243,7 +243,7 @@ def forecast_submission(spark: SparkSession, data_dir: str, out_dir: str | None
     model = M.boosted(preset).fit(frame.filter(F.col("label").isNotNull()))
     pred = model.transform(frame.filter(F.col(PERIOD) == D.HORIZON_PERIOD))
     fc = _requests_forecast(sd, pred)
-    path = out_dir or stage_dir(spark, "forecast_submission")
+    path = out_dir or stage_dir(spark, "forecast_submission", data_dir)
     export_csv(fc, path, ["ID", "item_cnt_month"], ["ID"])
     return read_csv(spark, path, SUBMISSION)
 
@@ -317,12 +317,13 @@ def best_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return r2.unionByName(rmse).select(F.col(PERIOD).cast("int"), "metric", "model_id", "value")
 
 
-def stacked_ensemble_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stacked_ensemble_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              preset: str = "quick") -> DataFrame:
     """Base forecasters (recent-unit columns plus an out-of-fold boosted run over periods
     28-34) blended with context by boosted trees; exported per request."""
     sd = SalesData(spark, data_dir)
     periods = list(range(28, D.HORIZON_PERIOD + 1))
-    oof, _ = _walk_forward(sd, lambda: M.boosted("quick"), periods, parallelism=3)
+    oof, _ = _walk_forward(sd, lambda: M.boosted(preset), periods, parallelism=3)
     base = oof.select(*CELL, F.col("prediction").alias("boosted"))
     matrix = _context_matrix(sd).join(base, CELL, "left").withColumn("boosted", F.coalesce("boosted", F.lit(0.0)))
     cols = CONTEXT_STACK + ["boosted"]
@@ -330,7 +331,7 @@ def stacked_ensemble_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     model = M.boosted(dict(maxIter=50, stepSize=0.1, maxDepth=5, seed=128)).fit(matrix.filter("is_train"))
     pred = model.transform(matrix.filter(~F.col("is_train")))
     fc = _requests_forecast(sd, pred)
-    path = out_dir or stage_dir(spark, "stacked_ensemble_forecast")
+    path = out_dir or stage_dir(spark, "stacked_ensemble_forecast", data_dir)
     export_csv(fc, path, ["ID", "item_cnt_month"], ["ID"])
     return read_csv(spark, path, SUBMISSION)
 

@@ -31,7 +31,7 @@ def read_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_sales_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return ingest.ingest_sales_files(spark, os.path.join(data_dir, "sales_daily.parquet"),
-                                     out_dir or stage_dir(spark, "ingested_sales"))
+                                     out_dir or stage_dir(spark, "ingested_sales", data_dir))
 
 
 def _sales(spark, data_dir) -> DataFrame:
@@ -96,7 +96,7 @@ def attach_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LC.month_bounds(spark)
+    return LC.month_bounds(LC.periods_through_forecast(load_inputs(spark, data_dir).sales))
 
 
 def translate_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def translation_stage(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Translated dimensions with their labels, stored for later stages, plus the list of
     sold item names still missing from the dictionary (stored beside them)."""
     inp = load_inputs(spark, data_dir)
-    base = out_dir or stage_dir(spark, "translation_stage")
+    base = out_dir or stage_dir(spark, "translation_stage", data_dir)
     stage = DM.translation_stage(inp.items, inp.categories, inp.shops, inp.translations)
     save_stage(stage, os.path.join(base, "dimensions"), partition_by=("entity",))
     (DM.untranslated_names(inp.sales, inp.items, inp.translations)
@@ -177,7 +177,7 @@ def preprocess_rows(sd: SalesData) -> DataFrame:
 def preprocess_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned and enriched daily rows, stored partitioned by period and read back."""
     sd = SalesData(spark, data_dir)
-    path = out_dir or stage_dir(spark, "preprocessed_sales")
+    path = out_dir or stage_dir(spark, "preprocessed_sales", data_dir)
     df = preprocess_rows(sd)
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PERIOD).parquet(path)
     stored = load_stage(spark, path)

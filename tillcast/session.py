@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -74,13 +75,12 @@ def shared_root(spark: SparkSession) -> str:
     return checkpoint_root(spark)
 
 
-def stage_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
+def stage_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A folder for a stored stage under the shared root.
 
-    With ``fresh=False`` the path is stable, so a rerun overwrites the previous output;
-    with ``fresh=True`` a unique folder is returned for this run.
+    With ``source``, the folder the stage's inputs came from, the path is stable: a rerun on the
+    same inputs replaces the previous output, and runs on other folders keep their own. Without
+    it a unique folder is returned for this run.
     """
-    root = os.path.join(shared_root(spark), "tillcast-stages")
-    if fresh:
-        return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    return os.path.join(root, name)
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest() if source else uuid.uuid4().hex
+    return os.path.join(shared_root(spark), "tillcast-stages", f"{name}-{key[:12]}")

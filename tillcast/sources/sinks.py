@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -11,10 +12,10 @@ from tillcast.operators.cells import PERIOD
 def save_stage(df: DataFrame, path: str, partition_by=(PERIOD,)) -> str:
     """Store a table as Parquet partitioned by period.
 
-    The session writes with dynamic partition overwrite, so a rerun replaces the
-    partitions it produces and never appends a second copy.
+    A rerun replaces the partitions it produces, whatever the session's overwrite mode, and
+    never appends a second copy.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -28,12 +29,22 @@ def load_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def load_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet; works on any file system."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def save_predictions(pred: DataFrame, path: str) -> str:
     """Store one or more runs' predictions partitioned by ``model_id``.
 
-    With dynamic partition overwrite, rerunning one model replaces only its partition.
+    Rerunning one model replaces only its partition, whatever the session's overwrite mode.
     """
-    pred.write.mode("overwrite").partitionBy("model_id").parquet(path)
+    pred.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_id").parquet(path)
     return path
 
 
