@@ -1,19 +1,21 @@
 """Links texts whose sets of word n-grams have a high Jaccard similarity.
 
-Two similar sets share many of their rarest n-grams. Each document lists a prefix of its n-grams
-in order of rarity; one that shares at least k more n-grams than the least prefix holds must share
-k of the longer prefix, so documents with many expected candidates list more n-grams and have
-candidates checked only once that many are shared.
+Two similar sets share n-grams among their rarest. Each document lists a prefix of its n-grams in
+order of rarity. If the prefix is k longer than the shortest one that shows any similar set, then
+similar sets share at least k of it, so documents that expect many or costly candidates list more
+n-grams and ask for more shared ones before sets are compared.
 
 Large groups of near copies are not compared pair by pair: the documents that list an n-gram are
 compared with the most central of them, its hub, and only pairs that this leaves in different
-components are compared further. No link that would join two components is lost.
+components, and that can still be similar, are compared further. No link that would join two
+components is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -91,15 +93,25 @@ def _summed_counters(measured: DataFrame) -> np.ndarray:
     return total
 
 
-def choose_extra(partners: np.ndarray, least: int, most: int, check_cost: float = 20) -> int:
-    """How many shared n-grams to ask of candidates: 1 to ``most``, whichever costs least.
+def least_asked(size: int) -> int:
+    """Every document of ``size`` n-grams asks candidates for at least so many shared ones.
+
+    An eighth keeps documents apart that share less than about half of their text.
+    """
+    return max(isqrt(size - 1) + 1, -(-size // 8))
+
+
+def choose_asked(partners: np.ndarray, least: int, most: int) -> int:
+    """How many shared n-grams to ask of candidates, at most ``most``, for the least total cost.
 
     ``partners`` are the expected documents with each n-gram, rarest first. Asking for k lists
-    ``least`` + k n-grams; at most a k-th of the listed partners then share k of them.
+    ``least`` + k n-grams. Of the documents found there, and of one more that the estimates miss,
+    at most a k-th share k n-grams, and comparing one costs as much as the set is large.
     """
-    listed = np.cumsum(partners[:least + most])[least:]
-    k = np.arange(1, len(listed) + 1)
-    return int(np.argmin(listed + check_cost * listed / k + least + k)) + 1
+    size, first = len(partners), min(most, least_asked(len(partners)))
+    k = np.arange(first, min(most, 2 * first) + 1)
+    found = np.cumsum(partners)[least + k - 1]
+    return int(k[np.argmin(least + k + found + size * (1 + found) / k)])
 
 
 def _prefixes(docs: DataFrame, counters: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -121,7 +133,7 @@ def _prefixes(docs: DataFrame, counters: np.ndarray, width: int, percent: int) -
                 partners = np.maximum(seen[order] - noise, 0)
                 overlap = -(-percent * len(found) // 100)
                 least = len(found) - overlap
-                asked = choose_extra(partners, least, min(4, overlap))
+                asked = choose_asked(partners, least, overlap)
                 rows.append((doc.as_py(), len(found), asked, float(partners.mean()),
                              found[order[:least + asked]].view(np.int64)))
             columns = list(zip(*rows)) or [[]] * 5
@@ -162,59 +174,78 @@ def _similar(overlap: Column, a: Column, b: Column, percent: int) -> Column:
     return overlap * (100 + percent) >= (a + b) * percent
 
 
-def _with_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the exact ``overlap`` of the sets of documents ``a`` and ``b``."""
-    left, right = (sets.select(F.col("id").alias(c), F.col("grams").alias(f"grams_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").withColumn(
-        "overlap", F.size(F.array_intersect("grams_a", "grams_b"))).drop("grams_a", "grams_b")
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``set_a`` and ``set_b``, the n-gram sets of documents ``a`` and ``b``."""
+    left, right = (sets.select(F.col("id").alias(c), F.col("grams").alias(f"set_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _members(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Which documents list an n-gram together: ``hub, id, size, asked`` and the ``grams`` of that hub.
+
+    Documents with too few listed n-grams in common with any others are left out first.
+    """
+    each = prefixes.select("id", F.explode("grams").alias("gram"))
+    common = stored(each.groupBy("gram").count().where("count > 1").select("gram"), "common")
+    # A similar set has at least this size, and the pair asks for the lesser number of the two.
+    other = F.ceil(F.col("size") * percent / 100)
+    least = F.least(F.greatest(F.ceil(F.sqrt(other)), F.ceil(other / 8)), F.ceil(other * percent / 100))
+    live = stored(each.join(common, "gram").groupBy("id").agg(F.collect_list("gram").alias("grams"))
+                  .join(prefixes.drop("grams"), "id").where(F.size("grams") >= least), "live")
+    each = live.select("id", "size", "asked", "central", F.explode("grams").alias("gram"))
+    hubs = stored(each.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.struct("central", "id")).alias("hub"))
+                  .where("n > 1").select("gram", F.col("hub.id").alias("hub")), "hubs")
+    return each.join(hubs, "gram").groupBy("hub", "id").agg(
+        F.first("size").alias("size"), F.first("asked").alias("asked"), F.collect_list("gram").alias("grams"))
 
 
 def _links(docs: DataFrame, firsts: DataFrame, counters: np.ndarray, width: int, percent: int) -> DataFrame:
     """Edges ``a, b`` that connect exactly the documents of ``firsts`` which chains of links connect."""
     prefixes = stored(_prefixes(docs, counters, width, percent).join(firsts.select("id"), "id", "left_semi"),
                       "prefixes")
-    each = prefixes.select("id", "central", F.explode("grams").alias("gram"))
-    hubs = stored(each.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.struct("central", "id")).alias("hub"))
-                  .where("n > 1").select("gram", F.col("hub.id").alias("hub")), "hubs")
-    members = stored(each.select("id", "gram").join(hubs, "gram").groupBy("hub", "id").agg(
-        F.collect_list("gram").alias("grams")), "members")
-    members = members.join(prefixes.select("id", "size", "asked"), "id")
-    hub_sizes = prefixes.select(F.col("id").alias("hub"), F.col("size").alias("hub_size"))
-    members = stored(members.join(hub_sizes, "hub"), "members")
+    members = stored(_members(prefixes, percent), "members")
     sets = stored(_sets_of(docs, members.select("id"), width), "sets")
 
-    # Every member against its hub, as far as the sizes allow a link.
-    possible = _similar(F.least("size", "hub_size"), F.col("size"), F.col("hub_size"), percent)
-    to_hub = stored(_with_overlap(members.where(possible & F.expr("id <> hub")).select(
-        F.col("id").alias("a"), F.col("hub").alias("b"), "size", "hub_size"), sets), "to-hub")
+    # Every member against its hub: what they share, and what else the member has.
+    to_hub = stored(_with_sets(members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")), sets)
+                    .select("a", "b", F.size("set_a").alias("size"), F.size("set_b").alias("hub_size"),
+                            F.array_except("set_a", "set_b").alias("rest"))
+                    .withColumn("overlap", F.col("size") - F.size("rest")), "to-hub")
     edges = to_hub.where(_similar(F.col("overlap"), F.col("size"), F.col("hub_size"), percent)).select("a", "b")
     found = stored(connected_components(edges), "components")
 
-    # Pairs of members in different components, at least one of them outside the hub's.
-    placed = members.join(to_hub.select(F.col("a").alias("id"), F.col("b").alias("hub"), "overlap"),
-                          ["id", "hub"], "left")
+    # Outside the hub's set, two members share at most n-grams that occur in several members. These
+    # are counted for members that lie mostly inside it; for the others all of the rest may be shared.
+    inside = F.size("rest") * 2 <= F.col("size")
+    rest = to_hub.where(inside).select("a", "b", F.explode("rest").alias("gram"))
+    several = stored(rest.groupBy("b", "gram").count().where("count > 1").select("b", "gram"), "several")
+    extra = rest.join(several, ["b", "gram"]).groupBy("a", "b").agg(F.count("*").alias("extra"))
+    placed = to_hub.select("a", "b", "overlap", inside.alias("inside"), F.size("rest").alias("all")) \
+        .join(extra, ["a", "b"], "left").select(
+        F.col("a").alias("id"), F.col("b").alias("hub"), "overlap",
+        F.when(F.col("inside"), F.coalesce("extra", F.lit(0))).otherwise(F.col("all")).alias("extra"))
     for name in ("id", "hub"):
         placed = placed.join(found.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")),
                              name, "left").withColumn(f"of_{name}", F.coalesce(f"of_{name}", name))
-    placed = stored(placed.where("id <> hub").select(
-        "hub", "id", "grams", "size", "asked", F.coalesce("overlap", F.least("size", "hub_size")).alias("overlap"),
-        F.col("of_id").alias("of"), (F.col("of_id") != F.col("of_hub")).alias("outside")), "placed")
+    # Only members whose share with the hub and the rest leaves room for a similar set count.
+    placed = stored(placed.join(members, ["id", "hub"]).where(
+        (F.col("overlap") + F.col("extra")) * 100 >= F.col("size") * percent).select(
+        "hub", "id", "grams", "size", "asked", "overlap", "extra", F.col("of_id").alias("of"),
+        (F.col("of_id") != F.col("of_hub")).alias("outside")), "placed")
+
+    # Pairs of members in different components, at least one of them outside the hub's.
     u, v = placed.where("outside").alias("u"), placed.alias("v")
-    # What u and v share lies either inside or outside the hub's set.
-    most = F.least("u.overlap", "v.overlap") + F.least(F.col("u.size") - F.col("u.overlap"),
-                                                       F.col("v.size") - F.col("v.overlap"))
+    most = F.least("u.overlap", "v.overlap") + F.least("u.extra", "v.extra")
     near = (F.col("u.hub") == F.col("v.hub")) & (F.col("u.of") != F.col("v.of")) \
         & (~F.col("v.outside") | (F.col("u.id") < F.col("v.id"))) \
         & _similar(F.least(most, F.col("u.size"), F.col("v.size")), F.col("u.size"), F.col("v.size"), percent) \
         & F.arrays_overlap("u.grams", "v.grams")
-    shared = F.size(F.array_intersect("u.grams", "v.grams"))
     pairs = u.join(v, near).select(
-        F.least("u.id", "v.id").alias("a"), F.greatest("u.id", "v.id").alias("b"), shared.alias("shared"),
-        F.least("u.asked", "v.asked").alias("asked"), (F.col("u.size") + F.col("v.size")).alias("sizes")) \
-        .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("asked").alias("asked"),
-                               F.first("sizes").alias("sizes")).where("shared >= asked")
-    more = _with_overlap(stored(pairs, "pairs"), sets).where(
-        _similar(F.col("overlap"), F.col("sizes"), F.lit(0), percent)).select("a", "b")
+        F.least("u.id", "v.id").alias("a"), F.greatest("u.id", "v.id").alias("b"),
+        F.size(F.array_intersect("u.grams", "v.grams")).alias("shared"), F.least("u.asked", "v.asked").alias("asked")) \
+        .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("asked").alias("asked")).where("shared >= asked")
+    more = _with_sets(stored(pairs.select("a", "b"), "pairs"), sets).where(_similar(
+        F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
     return found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
 
 
@@ -240,3 +271,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return rows.join(placed, "print", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
+
+
+def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with only the smallest id of each group of ``similar_groups``; rows stay unchanged.
+
+    Documents without words, and rows without an id, all stay.
+    """
+    groups = similar_groups(docs, id_col=id_col, **options)
+    later = stored(groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct(), "later-copies")
+    return docs.join(later, id_col, "left_anti").select(*docs.columns)
