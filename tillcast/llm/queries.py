@@ -85,14 +85,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with pseudonyms for personal data.
+def pseudonym_key(spark: SparkSession) -> str:
+    """The setting ``spark.tillcast.pseudonymKey``, or a new key that links values within one run."""
+    return spark.conf.get("spark.tillcast.pseudonymKey", None) or secrets.token_hex(16)
+
 
-    The key is the setting ``spark.tillcast.pseudonymKey``; without one, a new key links equal
-    values within this run only.
-    """
-    key = spark.conf.get("spark.tillcast.pseudonymKey", None) or secrets.token_hex(16)
-    return pseudonymise(read_table(spark, data_dir, "documents"), key)
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal data."""
+    return pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

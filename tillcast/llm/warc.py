@@ -144,10 +144,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2020-01-01T00:00:
                 int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = keyed.repartition(files, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
     trained = _trained_dictionary(pages, dictionary_pages, dictionary_bytes)
+    system, path = fs.FileSystem.from_uri(folder)
+    system.create_dir(path, recursive=True)  # an empty table leaves an empty folder
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(folder)
-        system.create_dir(path, recursive=True)
         name = f"part-{TaskContext.get().partitionId():05d}.warc.zst"
         passing, count = f"{path}/.{name}.{uuid.uuid4().hex}", 0
         dictionary = zstd.ZstdCompressionDict(trained) if trained else None
