@@ -79,7 +79,7 @@ def _scan(index, text_col: str, keep: list[str]):
         for batch in batches:
             rows = []
             earlier = zip(*(batch.column(c).to_pylist() for c in ("runs", "spans", "items")), strict=True)
-            for text, (runs, spans, items) in zip(batch.column("_bytes"), earlier, strict=True):
+            for text, (runs, spans, items) in zip(batch.column(text_col).cast(pa.binary()), earlier, strict=True):
                 raw = (text.as_py() or b"").translate(FOLD)
                 words = raw.split()
                 hits = list(index.value.find(words))
@@ -124,7 +124,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     benchmark is dealt into blocks that scan the texts one after the other.
     """
     spark = docs.sparkSession
-    names = [f.name for f in ADDED] + ["n_hit", "_bytes"]
+    names = [f.name for f in ADDED] + ["n_hit"]
     kept = [c for c in docs.columns if c not in names]
     questions = benchmark.select(F.col(item_col).cast("string").alias("item"),
                                  F.col("text").cast("binary").alias("text")).where("text is not null")
@@ -138,8 +138,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
             WindowIndex([(r["item"], bytes(r["text"])) for r in part.collect()], window))
         if block:
             found = stored(found, "contamination")
-        found = found.withColumn("_bytes", F.col(text_col).cast("binary")).mapInArrow(
-            _scan(index, text_col, kept), schema)
+        found = found.mapInArrow(_scan(index, text_col, kept), schema)
     n_hit = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r[1] - r[0])
     return found.withColumn("n_hit", n_hit).drop("runs")
 

@@ -49,11 +49,11 @@ def with_statistics(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     A null text counts as empty.
     """
-    kept = [c for c in df.columns if c not in ("stats", "_bytes")]
+    kept = [c for c in df.columns if c != "stats"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_statistics(text.as_py() or b"") for text in batch.column("_bytes")]
+            rows = [text_statistics(text.as_py() or b"") for text in batch.column(text_col).cast(pa.binary())]
             values = [pa.array(c, pa.float64()) for c in (zip(*rows) if rows else [[]] * len(STATISTICS))]
             stats = pa.StructArray.from_arrays(values, names=list(STATISTICS))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), stats],
@@ -61,7 +61,7 @@ def with_statistics(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     stats_type = T.StructType([T.StructField(name, T.DoubleType()) for name in STATISTICS])
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField("stats", stats_type)])
-    return df.select(*kept, F.col(text_col).cast("binary").alias("_bytes")).mapInArrow(measure, schema)
+    return df.select(*kept).mapInArrow(measure, schema)
 
 
 @dataclass(frozen=True)
