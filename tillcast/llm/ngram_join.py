@@ -96,9 +96,9 @@ def _summed_counters(measured: DataFrame) -> np.ndarray:
 def least_asked(size: int) -> int:
     """Every document of ``size`` n-grams asks candidates for at least so many shared ones.
 
-    An eighth keeps documents apart that share less than about half of their text.
+    A tenth keeps documents apart that share less than about two fifths of their text.
     """
-    return max(isqrt(size - 1) + 1, -(-size // 8))
+    return max(isqrt(size - 1) + 1, -(-size // 10))
 
 
 def choose_asked(partners: np.ndarray, least: int, most: int) -> int:
@@ -189,7 +189,7 @@ def _members(prefixes: DataFrame, percent: int) -> DataFrame:
     common = stored(each.groupBy("gram").count().where("count > 1").select("gram"), "common")
     # A similar set has at least this size, and the pair asks for the lesser number of the two.
     other = F.ceil(F.col("size") * percent / 100)
-    least = F.least(F.greatest(F.ceil(F.sqrt(other)), F.ceil(other / 8)), F.ceil(other * percent / 100))
+    least = F.least(F.greatest(F.ceil(F.sqrt(other)), F.ceil(other / 10)), F.ceil(other * percent / 100))
     live = stored(each.join(common, "gram").groupBy("id").agg(F.collect_list("gram").alias("grams"))
                   .join(prefixes.drop("grams"), "id").where(F.size("grams") >= least), "live")
     each = live.select("id", "size", "asked", "central", F.explode("grams").alias("gram"))
