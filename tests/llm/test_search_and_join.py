@@ -88,5 +88,17 @@ def test_groups_match_brute_force(spark, width, percent):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in label if label[i] == i} | {None}
 
 
+def test_near_copies_of_passages_that_others_share(spark):
+    """Just under and just over half of 0 and 1 lies outside the set of 2, the hub of their first
+    passage. The texts are made up for the test."""
+    words = iter(f"word{i}" for i in range(10_000))
+    first, second, third = ([next(words) for _ in range(n)] for n in (58, 54, 54))
+    texts = [first + second, [*first[:-1], next(words), *second], first + third]
+    texts += [[next(words) for _ in range(60)] + (second if i < 8 else third) for i in range(24)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in similar_groups(docs).collect()}
+    assert found == {i: 0 if i == 1 else i for i in range(len(texts))}
+
+
 def test_groups_of_an_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -215,15 +215,18 @@ def _links(docs: DataFrame, firsts: DataFrame, counters: np.ndarray, width: int,
     found = stored(connected_components(edges), "components")
 
     # Outside the hub's set, two members share at most n-grams that occur in several members. These
-    # are counted for members that lie mostly inside it; for the others all of the rest may be shared.
+    # are counted among members that lie at least half inside it. With p as the similarity, all sets
+    # similar to a member are among them if its rest is at most p * (p - 1/2) of it; the count then
+    # bounds what it shares. For other members all of the rest may be shared.
     inside = F.size("rest") * 2 <= F.col("size")
+    bounded = F.size("rest") <= F.col("size") * (percent * (percent - 50) / 10_000)
     rest = to_hub.where(inside).select("a", "b", F.explode("rest").alias("gram"))
     several = stored(rest.groupBy("b", "gram").count().where("count > 1").select("b", "gram"), "several")
     extra = rest.join(several, ["b", "gram"]).groupBy("a", "b").agg(F.count("*").alias("extra"))
-    placed = to_hub.select("a", "b", "overlap", inside.alias("inside"), F.size("rest").alias("all")) \
+    placed = to_hub.select("a", "b", "overlap", bounded.alias("bounded"), F.size("rest").alias("all")) \
         .join(extra, ["a", "b"], "left").select(
         F.col("a").alias("id"), F.col("b").alias("hub"), "overlap",
-        F.when(F.col("inside"), F.coalesce("extra", F.lit(0))).otherwise(F.col("all")).alias("extra"))
+        F.when(F.col("bounded"), F.coalesce("extra", F.lit(0))).otherwise(F.col("all")).alias("extra"))
     for name in ("id", "hub"):
         placed = placed.join(found.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}")),
                              name, "left").withColumn(f"of_{name}", F.coalesce(f"of_{name}", name))
