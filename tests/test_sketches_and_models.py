@@ -145,3 +145,11 @@ def test_walk_forward_validation_beats_training_mean(spark):
     mean = baseline[baseline.model == "train_mean"].set_index("date_block_num").rmse
     valid = metrics[metrics.split == "valid"].set_index("date_block_num").rmse
     assert (valid < mean.loc[valid.index]).all(), (valid, mean)
+
+
+def test_sweep_compares_six_different_learners():
+    learners = {tuple(v for k, v in s.items() if k != "maxIter") for s in MD.SWEEP_SETS}
+    assert len(learners) == 6
+    assert {s["maxDepth"] for s in MD.SWEEP_SETS} == set(range(3, 8))
+    assert {s["subsamplingRate"] for s in MD.SWEEP_SETS} == {0.6, 0.8, 1.0}
+    assert {s["maxIter"] for s in MD.SWEEP_SETS} == {10, 15, 20, 25}

@@ -35,10 +35,16 @@ BASE_MODELS = {"lag1": "target_lag_1", "roll3": "target_roll_3_mean", "roll6": "
                "roll12": "target_roll_12_mean"}
 SUBMISSION = T.StructType([T.StructField("ID", T.LongType()), T.StructField("item_cnt_month", T.DoubleType())])
 
-# Parameter sets of the sweep: a shallow and a deep learner, each after three numbers of rounds.
+# Parameter sets of the sweep: learners varied in depth, rate, rounds and row sample.
 # Sets that differ in their rounds only share one fit per scored period.
-SWEEP_SETS = [dict(maxDepth=depth, stepSize=step, maxIter=rounds, subsamplingRate=0.8, seed=128)
-              for depth, step in ((3, 0.3), (5, 0.2)) for rounds in (4, 8, 12)]
+SWEEP_SETS = [
+    dict(maxDepth=4, stepSize=0.2, maxIter=15, subsamplingRate=0.8, seed=128),
+    dict(maxDepth=6, stepSize=0.2, maxIter=15, subsamplingRate=0.8, seed=128),
+    dict(maxDepth=5, stepSize=0.1, maxIter=25, subsamplingRate=0.8, seed=128),
+    dict(maxDepth=5, stepSize=0.3, maxIter=10, subsamplingRate=0.6, seed=128),
+    dict(maxDepth=3, stepSize=0.3, maxIter=20, subsamplingRate=1.0, seed=128),
+    dict(maxDepth=7, stepSize=0.15, maxIter=10, subsamplingRate=0.6, minInstancesPerNode=20, seed=128),
+]
 
 
 def _model_path(spark: SparkSession, data_dir: str) -> str:
