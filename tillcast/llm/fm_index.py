@@ -69,7 +69,7 @@ def one_error(index: FmIndex, queries: list[str], exact: np.ndarray) -> tuple[np
     The first ``exact`` characters of each query must match; the error lies behind them. Returns
     the numbers of the queries and of the words; no pair occurs twice.
     """
-    lengths = np.array([len(query) for query in queries])
+    lengths = np.array([len(query) for query in queries], np.int64)
     starts = np.cumsum(lengths) - lengths
     points = np.frombuffer("".join(queries).encode("utf-32-le"), np.uint32)
     codes = np.searchsorted(index.alphabet, points).clip(max=len(index.alphabet) - 1)

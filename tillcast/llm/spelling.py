@@ -65,6 +65,8 @@ def _search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     column = lambda name: rows[name].to_numpy()
     group = np.unique(np.stack([column("half"), column("part")]), axis=1, return_inverse=True)[1].ravel()
     listed, asks = np.flatnonzero(column("listed")), np.flatnonzero(column("asks"))
+    if not len(listed):
+        return
     keys = rows["key"].combine_chunks().dictionary_encode()
     number = keys.indices.to_numpy()
     words = keys.dictionary.to_pylist()
