@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.decontaminate import find_contamination, is_contaminated
 from tillcast.llm.labels import held_out, labelled_texts
+from tillcast.llm.main_text import extract_main_text
 from tillcast.llm.nearest_vectors import top_products, usable_vectors
 from tillcast.llm.ngram_join import similar_groups
 from tillcast.llm.packing import pack_documents
@@ -80,6 +81,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of five permitted lengths that hold all documents."""
     return pack_documents(read_table(spark, data_dir, "documents"))
