@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillcast import defaults as D
 from tillcast.functions.numeric import clip
 from tillcast.operators import cells as C
+from tillcast.operators import level_lags as LL
 from tillcast.operators import levels as LV
 from tillcast.operators import lifecycle as LC
 from tillcast.operators import temporal as TP
@@ -156,6 +157,15 @@ def level_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return LV.level_frequency(SalesData(spark, data_dir, store=False).cells_attr)
 
 
+def lagged_level_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lags and trailing means of units, revenue, prices, cell means and row counts of every level."""
+    sd = SalesData(spark, data_dir)
+    present = lambda column: sd.cells.select(column, PERIOD).union(
+        sd.requests.select(column, F.lit(D.HORIZON_PERIOD).alias(PERIOD))).distinct()
+    shops = present("shop_id").join(F.broadcast(sd.shop_attrs.select("shop_id", "city")), "shop_id", "left")
+    return LL.lagged_level_measures(sd.cells_attr, shops, present("item_id").join(sd.item_cats, "item_id", "left"))
+
+
 BANDS = 12
 
 
@@ -272,6 +282,48 @@ g AS (
 SELECT g.level, g.level_key, g.date_block_num, g.rows_count, g.rows_count / tot.n AS rows_share
 FROM g JOIN tot USING (date_block_num)
 """.replace("r AS (", ", r AS (", 1))
+LAGGED_LEVEL_MEASURES_SQL = with_clean_cells(""",
+city_of AS (""" + SHOP_CITY_SQL + """),
+placed AS (
+  SELECT shop_id, item_id, date_block_num AS t, item_category_id::VARCHAR AS cat, city
+  FROM grid LEFT JOIN catalog_items USING (item_id) LEFT JOIN city_of USING (shop_id)
+),
+member AS (
+  SELECT 'dateblock' AS level, NULL::VARCHAR AS key1, NULL::VARCHAR AS key2, shop_id, item_id, t FROM placed
+  UNION ALL SELECT 'all', shop_id::VARCHAR, item_id::VARCHAR, shop_id, item_id, t FROM placed
+  UNION ALL SELECT 'shop', shop_id::VARCHAR, NULL, shop_id, item_id, t FROM placed
+  UNION ALL SELECT 'item', item_id::VARCHAR, NULL, shop_id, item_id, t FROM placed
+  UNION ALL SELECT 'cat', cat, NULL, shop_id, item_id, t FROM placed WHERE cat IS NOT NULL
+  UNION ALL SELECT 'city', city, NULL, shop_id, item_id, t FROM placed WHERE city IS NOT NULL
+  UNION ALL SELECT 'shopcat', shop_id::VARCHAR, cat, shop_id, item_id, t FROM placed WHERE cat IS NOT NULL
+  UNION ALL SELECT 'citycat', city, cat, shop_id, item_id, t FROM placed WHERE cat IS NOT NULL AND city IS NOT NULL
+),
+linked AS (
+  SELECT DISTINCT level, key1, key2, m.t, m.t - g.date_block_num AS k
+  FROM member m JOIN grid g ON g.shop_id = m.shop_id AND g.item_id = m.item_id AND g.date_block_num BETWEEN m.t - 12 AND m.t - 1
+),
+measured AS (
+  SELECT 'units' AS measure, level, key1, key2, date_block_num, units AS v FROM (""" + LEVEL_UNITS_SQL + """)
+  UNION ALL SELECT 'revenue_sum', level, key1, key2, date_block_num, revenue_sum FROM (""" + LEVEL_REVENUE_SQL + """)
+  UNION ALL SELECT 'price_mean', level, key1, key2, date_block_num, price_mean FROM (""" + LEVEL_PRICE_MEAN_SQL + """)
+  UNION ALL SELECT 'units_cell_mean', level, key1, NULL, date_block_num, units_cell_mean FROM (""" + LEVEL_CELL_MEAN_SQL + """)
+  UNION ALL SELECT 'revenue_cell_mean', level, key1, NULL, date_block_num, revenue_cell_mean FROM (""" + LEVEL_CELL_MEAN_SQL + """)
+  UNION ALL SELECT 'rows_count', level, level_key, NULL, date_block_num, rows_count FROM (""" + LEVEL_FREQUENCY_SQL + """)
+  UNION ALL SELECT 'rows_share', level, level_key, NULL, date_block_num, rows_share FROM (""" + LEVEL_FREQUENCY_SQL + """)
+),
+past AS (
+  SELECT measure, l.level, l.key1, l.key2, t, k, v FROM linked l JOIN measured m
+    ON m.level = l.level AND m.key1 IS NOT DISTINCT FROM l.key1 AND m.key2 IS NOT DISTINCT FROM l.key2
+   AND m.date_block_num = l.t - k
+),
+groups AS (SELECT DISTINCT measure, m.level, key1, key2, t FROM member m JOIN (SELECT DISTINCT measure, level FROM measured) USING (level))
+SELECT g.measure, g.level, g.key1, g.key2, g.t AS date_block_num,
+""" + ", ".join([f"COALESCE(SUM(v) FILTER (WHERE k = {k}), 0.0) AS lag_{k}" for k in (1, 2, 3, 6, 9, 12)]
+                + [f"COALESCE(SUM(v) FILTER (WHERE k <= {n}), 0.0) / {n} AS mean_{n}" for n in (3, 6, 12)]) + """
+FROM groups g LEFT JOIN past p ON p.measure = g.measure AND p.level = g.level AND p.t = g.t
+ AND p.key1 IS NOT DISTINCT FROM g.key1 AND p.key2 IS NOT DISTINCT FROM g.key2
+GROUP BY ALL
+""")
 FIRST_SALE_DATES_SQL = with_clean_cells("""
 SELECT 'shop' AS level, shop_id, NULL::BIGINT AS item_id, MIN(first_date) AS first_date FROM cells GROUP BY shop_id
 UNION ALL SELECT 'item', NULL, item_id, MIN(first_date) FROM cells GROUP BY item_id
