@@ -148,8 +148,21 @@ def test_walk_forward_validation_beats_training_mean(spark):
 
 
 def test_sweep_compares_six_different_learners():
-    learners = {tuple(v for k, v in s.items() if k != "maxIter") for s in MD.SWEEP_SETS}
-    assert len(learners) == 6
-    assert {s["maxDepth"] for s in MD.SWEEP_SETS} == set(range(3, 8))
-    assert {s["subsamplingRate"] for s in MD.SWEEP_SETS} == {0.6, 0.8, 1.0}
-    assert {s["maxIter"] for s in MD.SWEEP_SETS} == {10, 15, 20, 25}
+    learners = MD.SWEEP_SETS
+    assert len({(s.depth, s.rate, s.sample, s.least_rows) for s in learners}) == 6
+    assert {s.depth for s in learners} == set(range(3, 8))
+    assert {s.sample for s in learners} == {0.6, 0.8, 1.0}
+    assert {s.rounds for s in learners} == {10, 15, 20, 25}
+
+
+def test_sweep_keeps_one_partition_per_learner(spark, sf0001, tmp_path):
+    """Two of the learners over two periods: a rerun of one replaces only its own predictions."""
+    path, periods = str(tmp_path), (33, 34)
+    MD.model_sweep(spark, sf0001, path, [3, 4], periods)
+    files = lambda model: sorted(f.name for f in tmp_path.glob(f"model_id={model}/*.parquet"))
+    before = files(3), files(4)
+    scores = {(r["model_id"], r["date_block_num"]): r["rmse"] for r in MD.model_sweep(spark, sf0001, path, [4], periods).collect()}
+    assert set(scores) == {(4, 33), (4, 34)} and scores[4, 34] is None
+    assert files(3) == before[0] and files(4) != before[1]
+    naive = MD.baseline_backtest(spark, sf0001).where("date_block_num = 33 AND model = 'train_mean'").first()
+    assert scores[4, 33] < naive["rmse"]

@@ -5,8 +5,6 @@ Each job takes (spark, data_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +16,7 @@ from tillcast import defaults as D
 from tillcast.functions.calendar import season_index
 from tillcast.functions.numeric import clip
 from tillcast.operators import dimensions as DM
+from tillcast.operators import joint_boosting as JB
 from tillcast.operators import lifecycle as LC
 from tillcast.operators import models as M
 from tillcast.operators import temporal as TP
@@ -36,14 +35,13 @@ BASE_MODELS = {"lag1": "target_lag_1", "roll3": "target_roll_3_mean", "roll6": "
 SUBMISSION = T.StructType([T.StructField("ID", T.LongType()), T.StructField("item_cnt_month", T.DoubleType())])
 
 # Parameter sets of the sweep: learners varied in depth, rate, rounds and row sample.
-# Sets that differ in their rounds only share one fit per scored period.
 SWEEP_SETS = [
-    dict(maxDepth=4, stepSize=0.2, maxIter=15, subsamplingRate=0.8, seed=128),
-    dict(maxDepth=6, stepSize=0.2, maxIter=15, subsamplingRate=0.8, seed=128),
-    dict(maxDepth=5, stepSize=0.1, maxIter=25, subsamplingRate=0.8, seed=128),
-    dict(maxDepth=5, stepSize=0.3, maxIter=10, subsamplingRate=0.6, seed=128),
-    dict(maxDepth=3, stepSize=0.3, maxIter=20, subsamplingRate=1.0, seed=128),
-    dict(maxDepth=7, stepSize=0.15, maxIter=10, subsamplingRate=0.6, minInstancesPerNode=20, seed=128),
+    JB.Learner(depth=4, rate=0.2, rounds=15, sample=0.8),
+    JB.Learner(depth=6, rate=0.2, rounds=15, sample=0.8),
+    JB.Learner(depth=5, rate=0.1, rounds=25, sample=0.8),
+    JB.Learner(depth=5, rate=0.3, rounds=10, sample=0.6),
+    JB.Learner(depth=3, rate=0.3, rounds=20),
+    JB.Learner(depth=7, rate=0.15, rounds=10, sample=0.6, least_rows=20),
 ]
 
 
@@ -203,31 +201,21 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | Non
     return metrics.select(F.col(PERIOD).cast("int"), "split", "rows", "rmse", "r2")
 
 
-def model_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_ids=None) -> DataFrame:
-    """Walk-forward runs over periods 21-34 for six parameter sets, each stored in its
-    own model_id partition (rerunning one set replaces only its partition), then read
-    back by model_id and scored."""
+def model_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_ids=None,
+                periods=tuple(range(21, D.HORIZON_PERIOD + 1))) -> DataFrame:
+    """Walk-forward runs over ``periods`` for six parameter sets, each stored in its own model_id
+    partition (rerunning one set replaces only its partition), then read back by model_id and scored.
+
+    All sets and folds are fitted together, see ``joint_boosting``.
+    """
     sd = SalesData(spark, data_dir)
     path = out_dir or stage_dir(spark, "model_sweep_predictions", data_dir)
-    periods = list(range(21, D.HORIZON_PERIOD + 1))
     ids = list(range(len(SWEEP_SETS))) if model_ids is None else list(model_ids)
-    data = materialize(M.assemble(M.spread(model_frame(sd)), FEATURES).select(*CELL, "label", "features"))
-    dormant = materialize(dormant_table(sd, periods))
-    learners: dict[tuple, dict[int, int]] = {}
-    for mid in ids:
-        rest = {k: v for k, v in SWEEP_SETS[mid].items() if k != "maxIter"}
-        learners.setdefault(tuple(rest.items()), {})[mid] = SWEEP_SETS[mid]["maxIter"]
-
-    def run(fold):
-        (params, rounds), t = fold
-        train, test = M.time_split(data, t)
-        model = M.boosted(dict(params), maxIter=max(rounds.values())).fit(train)
-        return M.after_rounds(model, test, rounds, "model_id").withColumn("prediction", clip("prediction"))
-
-    # The fits are concurrent Spark jobs, since one of them leaves cores idle between its passes.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        runs = list(pool.map(run, [(learner, t) for t in periods for learner in learners.items()]))
-    preds = zero_dormant_cells(reduce(DataFrame.unionByName, runs), dormant)
+    runs = [JB.Run(i, SWEEP_SETS[i], t) for t in periods for i in ids]
+    frame = materialize(model_frame(sd).select(*CELL, "label", *FEATURES))
+    preds = JB.boost_runs(frame, runs, LAG_COLS + ROLL_COLS + ["seasonal"], ["item_category_id", "city_code"]) \
+        .withColumn("prediction", clip("prediction"))
+    preds = zero_dormant_cells(preds, dormant_table(sd, periods))
     save_predictions(preds.select(*CELL, "label", "prediction", "model_id"), path)
     return (M.score_frame(load_predictions(spark, path, ids), by=["model_id", PERIOD])
             .select(F.col("model_id").cast("int"), F.col(PERIOD).cast("int"), "rows", "rmse"))
