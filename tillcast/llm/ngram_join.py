@@ -13,7 +13,7 @@ components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from math import isqrt
 
@@ -28,7 +28,7 @@ from tillcast.llm.storage import stored
 
 COUNTERS = 1 << 20      # counts of n-grams by hash, for their order by rarity
 CHUNK = 1 << 14
-SLOTS = 1 << 24         # bits that mark the documents with candidates
+MOST_BITS = 28          # a broadcast bitmap has at most 2 to this power bits, 32 MiB
 BITMAP = 8 * 4096       # bits in one bitmap of Spark's aggregate
 
 
@@ -114,8 +114,49 @@ def choose_asked(partners: np.ndarray, least: int, most: int) -> int:
     return int(k[np.argmin(least + k + found + size * (1 + found) / k)])
 
 
-def _prefixes(docs: DataFrame, counters: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Per document its rarest n-grams ``grams``, the number ``asked`` of candidates and how
+def _slot(hashed: Column, bits: int) -> Column:
+    """The place of a 64-bit hash in a bitmap of 2 ** bits: its first bits."""
+    return F.shiftrightunsigned(hashed, 64 - bits)
+
+
+def _bitmap(hashes: DataFrame, rows: int) -> tuple[np.ndarray, int]:
+    """A bitmap that marks the column ``hash`` of about ``rows`` rows, and the power of its size.
+
+    It tells which rows need not be looked at, up to its greatest size with few mistakes; beyond it
+    passes more rows, never fewer.
+    """
+    bits = min(max((32 * rows).bit_length(), 20), MOST_BITS)
+    slot = _slot(F.col("hash"), bits)
+    parts = hashes.groupBy(F.floor(slot / BITMAP).alias("part")).agg(
+        F.bitmap_construct_agg(slot % BITMAP).alias("bits")).collect()
+    marked = np.zeros((2 ** bits // BITMAP, BITMAP // 8), np.uint8)
+    for row in parts:
+        marked[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return marked.ravel(), bits
+
+
+def _is_marked(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
+def _map_marked(docs: DataFrame, ids: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``function`` over the batches of ``docs`` (``id, text``) without most of those not in ``ids``.
+
+    Nothing is shuffled for that.
+    """
+    bitmap, bits = _bitmap(ids.select(F.xxhash64("id").alias("hash")), ids.count())
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_is_marked(shared.value, batch.column("slot").to_numpy())))
+
+    return docs.select("id", "text", _slot(F.xxhash64("id"), bits).alias("slot")) \
+        .mapInArrow(lambda batches: function(wanted(batches)), schema)
+
+
+def _prefixes(docs: DataFrame, firsts: DataFrame, counters: np.ndarray, width: int, percent: int) -> DataFrame:
+    """Per document of at least ``firsts`` its rarest n-grams ``grams``, the number ``asked`` of candidates and how
     ``central`` it is: the mean number of documents that share its n-grams."""
     shared = docs.sparkSession.sparkContext.broadcast(counters)
 
@@ -142,31 +183,41 @@ def _prefixes(docs: DataFrame, counters: np.ndarray, width: int, percent: int) -
                                                           pa.list_(pa.int64())), strict=True)],
                 names=["id", "size", "asked", "central", "grams"])
 
-    return docs.mapInArrow(choose, "id long, size long, asked int, central double, grams array<long>")
+    return _map_marked(docs, firsts, choose, "id long, size long, asked int, central double, grams array<long>")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The n-gram sets of at least the documents in ``ids``.
-
-    A bitmap of fixed size tells which texts to look at, so that the others are not shuffled.
-    """
-    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
-    marks = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / BITMAP).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("slot") % BITMAP).alias("bits")).collect()
-    bits = np.zeros((SLOTS // BITMAP, BITMAP // 8), np.uint8)
-    for row in marks:
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+    """The n-gram sets of at least the documents in ``ids``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch.column("slot").to_numpy()
-            wanted = batch.filter(pa.array((shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
-            grams = [ngram_set(t.as_py(), width).view(np.int64) for t in wanted.column("text")]
-            yield pa.RecordBatch.from_arrays([wanted.column("id"), pa.array(grams, pa.list_(pa.int64()))],
+            grams = [ngram_set(t.as_py(), width).view(np.int64) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(grams, pa.list_(pa.int64()))],
                                              names=["id", "grams"])
 
-    return docs.select("id", "text", slot.alias("slot")).mapInArrow(sets, "id long, grams array<long>")
+    return _map_marked(docs, ids.distinct(), sets, "id long, grams array<long>")
+
+
+def _in_common(prefixes: DataFrame) -> DataFrame:
+    """``prefixes`` without most of the n-grams that no other document lists.
+
+    These are nearly all, and a bitmap of the others finds them without another shuffle.
+    """
+    each = prefixes.select(F.explode("grams").alias("hash"))
+    common = stored(each.groupBy("hash").count().where("count > 1").select("hash"), "common")
+    bitmap, bits = _bitmap(common, common.count())
+    shared = prefixes.sparkSession.sparkContext.broadcast(bitmap)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch.column("grams")
+            values = grams.flatten()
+            marked = _is_marked(shared.value, (values.to_numpy().view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64))
+            ends = np.concatenate([[0], np.cumsum(marked)])[grams.offsets.to_numpy() - grams.offsets[0].as_py()]
+            kept = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.filter(pa.array(marked)))
+            yield batch.set_column(batch.schema.get_field_index("grams"), "grams", kept)
+
+    return prefixes.mapInArrow(choose, prefixes.schema)
 
 
 def _similar(overlap: Column, a: Column, b: Column, percent: int) -> Column:
@@ -180,18 +231,15 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b")
 
 
-def _members(prefixes: DataFrame, percent: int) -> DataFrame:
+def _members(prefixes: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """Which documents list an n-gram together: ``hub, id, size, asked`` and the ``grams`` of that hub.
 
     Documents with too few listed n-grams in common with any others are left out first.
     """
-    each = prefixes.select("id", F.explode("grams").alias("gram"))
-    common = stored(each.groupBy("gram").count().where("count > 1").select("gram"), "common")
     # A similar set has at least this size, and the pair asks for the lesser number of the two.
     other = F.ceil(F.col("size") * percent / 100)
     least = F.least(F.greatest(F.ceil(F.sqrt(other)), F.ceil(other / 10)), F.ceil(other * percent / 100))
-    live = stored(each.join(common, "gram").groupBy("id").agg(F.collect_list("gram").alias("grams"))
-                  .join(prefixes.drop("grams"), "id").where(F.size("grams") >= least), "live")
+    live = stored(_in_common(prefixes).where(F.size("grams") >= least).join(firsts.select("id"), "id", "left_semi"), "live")
     each = live.select("id", "size", "asked", "central", F.explode("grams").alias("gram"))
     hubs = stored(each.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.struct("central", "id")).alias("hub"))
                   .where("n > 1").select("gram", F.col("hub.id").alias("hub")), "hubs")
@@ -201,9 +249,8 @@ def _members(prefixes: DataFrame, percent: int) -> DataFrame:
 
 def _links(docs: DataFrame, firsts: DataFrame, counters: np.ndarray, width: int, percent: int) -> DataFrame:
     """Edges ``a, b`` that connect exactly the documents of ``firsts`` which chains of links connect."""
-    prefixes = stored(_prefixes(docs, counters, width, percent).join(firsts.select("id"), "id", "left_semi"),
-                      "prefixes")
-    members = stored(_members(prefixes, percent), "members")
+    prefixes = stored(_prefixes(docs, firsts, counters, width, percent), "prefixes")
+    members = stored(_members(prefixes, firsts, percent), "members")
     sets = stored(_sets_of(docs, members.select("id"), width), "sets")
 
     # Every member against its hub: what they share, and what else the member has.
