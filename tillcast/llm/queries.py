@@ -74,11 +74,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page as its record in the web archives written from the table says."""
+    """Every page as its record in the web archives written from the table says.
+
+    A record that can't be read back ends the query with an error.
+    """
     folder = working_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    return read_archives(spark, folder, with_payload=False).where("problem is null").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    readable = F.when(F.col("problem").isNull(), F.col("page_id")).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable archive record: "), "problem")))
+    return read_archives(spark, folder, with_payload=False).select(
+        readable.alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
