@@ -29,6 +29,7 @@ from tillcast.llm.storage import stored
 COUNTERS = 1 << 20      # counts of n-grams by hash, for their order by rarity
 CHUNK = 1 << 14
 MOST_BITS = 28          # a broadcast bitmap has at most 2 to this power bits, 32 MiB
+SLICE = 500             # texts handled at a time
 BITMAP = 8 * 4096       # bits in one bitmap of Spark's aggregate
 
 
@@ -148,8 +149,10 @@ def _map_marked(docs: DataFrame, ids: DataFrame, function: Callable, schema: str
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_is_marked(shared.value, batch.column("slot").to_numpy())))
+        for batch in batches:  # in slices, so that neither copies of texts nor their n-grams take much memory
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                yield part.filter(pa.array(_is_marked(shared.value, part.column("slot").to_numpy())))
 
     return docs.select("id", "text", _slot(F.xxhash64("id"), bits).alias("slot")) \
         .mapInArrow(lambda batches: function(wanted(batches)), schema)
