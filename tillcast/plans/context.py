@@ -93,6 +93,11 @@ class SalesData:
     def grid(self) -> DataFrame:
         return self._keep(C.dense_grid(self.cells, self.requests))
 
+    def present(self, column: str) -> DataFrame:
+        """Each shop or item (``column``) with the periods in which the grid has it, the horizon included."""
+        asked = self.requests.select(column, F.lit(D.HORIZON_PERIOD).alias(C.PERIOD))
+        return self.cells.select(column, C.PERIOD).unionByName(asked).distinct()
+
     @cached_property
     def panel(self) -> DataFrame:
         """Grid cells with ``target`` (0 where absent and for the horizon)."""

@@ -160,10 +160,8 @@ def level_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def lagged_level_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and trailing means of units, revenue, prices, cell means and row counts of every level."""
     sd = SalesData(spark, data_dir)
-    present = lambda column: sd.cells.select(column, PERIOD).union(
-        sd.requests.select(column, F.lit(D.HORIZON_PERIOD).alias(PERIOD))).distinct()
-    shops = present("shop_id").join(F.broadcast(sd.shop_attrs.select("shop_id", "city")), "shop_id", "left")
-    return LL.lagged_level_measures(sd.cells_attr, shops, present("item_id").join(sd.item_cats, "item_id", "left"))
+    shops = sd.present("shop_id").join(F.broadcast(sd.shop_attrs.select("shop_id", "city")), "shop_id", "left")
+    return LL.lagged_level_measures(sd.cells_attr, shops, sd.present("item_id").join(sd.item_cats, "item_id", "left"))
 
 
 BANDS = 12
