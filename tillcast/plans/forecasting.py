@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from tillcast import defaults as D
 from tillcast.operators import baselines as B
+from tillcast.operators import launches as LA
 from tillcast.operators import lifecycle as LC
-from tillcast.plans.context import SalesData, with_clean_cells
+from tillcast.plans.context import SalesData, materialize, with_clean_cells
 from tillcast.session import stage_dir
 from tillcast.sources.sinks import export_csv, read_csv
 
@@ -56,6 +57,13 @@ def dormant_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return read_csv(spark, path, schema)
 
 
+def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected units of the requests whose shop never sold the item, and what they rest on."""
+    sd = SalesData(spark, data_dir)
+    launches = materialize(LA.launch_totals(sd.cells, sd.item_cats))
+    return LA.cold_start_forecast(sd.cells, sd.requests, sd.item_cats, launches)
+
+
 # Independent SQL (DuckDB) of the jobs above, over tables registered under their names.
 NAIVE_FORECAST_SQL = with_clean_cells("""
 SELECT r.ID,
@@ -76,3 +84,26 @@ DORMANT_REQUESTS_SQL = with_clean_cells("""
 SELECT q.ID, q.shop_id, q.item_id, 0 AS open FROM requests q
 WHERE q.item_id IN (SELECT item_id FROM item_act GROUP BY item_id HAVING MAX(date_block_num) < 27)
 """)
+
+COLD_START_FORECAST_SQL = with_clean_cells(""",
+labels AS (
+  SELECT p.*, LEAST(GREATEST(target, 0), 20) AS label, i.item_category_id AS cat
+  FROM panel p LEFT JOIN catalog_items i USING (item_id) WHERE date_block_num <= 33),
+launches AS (
+  SELECT l.* FROM labels l JOIN (SELECT item_id, MIN(date_block_num) AS p FROM cells GROUP BY item_id) f
+  ON f.item_id = l.item_id AND f.p = l.date_block_num WHERE f.p >= 1),
+fresh AS (
+  SELECT r.*, i.item_category_id AS cat, r.item_id IN (SELECT item_id FROM cells) AS sold
+  FROM req r LEFT JOIN catalog_items i USING (item_id)
+  WHERE NOT EXISTS (SELECT 1 FROM cells c WHERE c.shop_id = r.shop_id AND c.item_id = r.item_id)),
+means AS (
+  SELECT f.ID, f.sold,
+    (SELECT AVG(label) FROM labels l WHERE l.item_id = f.item_id AND l.date_block_num BETWEEN 31 AND 33) AS item,
+    (SELECT AVG(label) FROM launches l WHERE l.shop_id = f.shop_id AND l.cat = f.cat) AS shop_cat,
+    (SELECT AVG(label) FROM launches l WHERE l.cat = f.cat) AS cat, (SELECT AVG(label) FROM launches) AS overall
+  FROM fresh f)
+SELECT ID, CASE WHEN sold THEN COALESCE(item, 0) ELSE COALESCE(shop_cat, cat, overall, 0) END AS item_cnt_month,
+       CASE WHEN sold THEN 'item' WHEN shop_cat IS NOT NULL THEN 'shop_cat' WHEN cat IS NOT NULL THEN 'cat' ELSE 'all' END
+       AS basis
+FROM means
+""")

@@ -19,6 +19,7 @@ from tillcast.operators.cells import monthly_cells as cell_table
 from tillcast.plans.context import SalesData, with_clean_cells
 from tillcast.session import stage_dir
 from tillcast.sources import ingest
+from tillcast.sources.narrow import compare_columns, narrow_columns
 from tillcast.sources.sinks import load_stage, save_stage
 from tillcast.sources.tables import input_report, load_inputs
 
@@ -185,6 +186,13 @@ def preprocess_sales(spark: SparkSession, data_dir: str, out_dir: str | None = N
                          "revenue", "item_category_id", "city", "city_size", "mdays", "hdays")
 
 
+def narrow_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The preprocessed sales stored in 32-bit columns, and per column how many rows that changed."""
+    sales = preprocess_sales(spark, data_dir)
+    path = save_stage(narrow_columns(sales), out_dir or stage_dir(spark, "narrow_sales", data_dir), partition_by=())
+    return compare_columns(sales, load_stage(spark, path))
+
+
 def observed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (period, shop, city, city size, days, non-working days) tuples of the clean rows.
 
@@ -342,6 +350,13 @@ LEFT JOIN filled f ON f.name = c.city LEFT JOIN cal USING (date_block_num)
 """)
 OBSERVED_ATTRIBUTES_SQL = ("SELECT DISTINCT date_block_num, shop_id, city, city_size, mdays, hdays FROM ("
                            + PREPROCESS_SALES_SQL + ")")
+_NARROW = {"date": "date", "date_block_num": "int", "shop_id": "int", "item_id": "int", "item_price": "float",
+           "item_cnt_day": "float", "revenue": "float", "item_category_id": "int", "city": "string",
+           "city_size": "float", "mdays": "int", "hdays": "int"}
+NARROW_TYPES_SQL = "WITH sales AS MATERIALIZED (" + PREPROCESS_SALES_SQL + ") " + " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, '{kind}' AS stored_type, COUNT(*) AS rows, "
+    + (f"COUNT(*) FILTER (WHERE CAST(CAST({name} AS FLOAT) AS DOUBLE) <> {name})" if kind == "float" else "0")
+    + " AS changed_rows FROM sales" for name, kind in _NARROW.items())
 SHOP_TYPE_SQL = r"""
 SELECT shop_id, CASE
   WHEN contains(clean, 'мтрц') THEN 'мтрц' WHEN contains(clean, 'трц') THEN 'трц'
