@@ -77,6 +77,17 @@ def test_chat_windows_keep_the_budget_and_repeat_the_system_turn(spark):
     assert any(w["n_repeated"] == 2 for w in windows)
 
 
+def test_history_gives_way_to_a_long_turn(spark):
+    """The turns are made up: short ones, then one that fits a window only without them."""
+    sizes = [100, 100, 100, 400, 100]
+    turns = spark.createDataFrame([(1, i, "user", "x" * size) for i, size in enumerate(sizes)],
+                                  "conv_id long, turn long, role string, text string")
+    windows = format_windows(turns, budget=120, history_tokens=40).select(
+        "window", "n_repeated", quarter_of_bytes(F.col("text")).alias("tokens")).orderBy("window").collect()
+    assert all(w["tokens"] <= 120 for w in windows)
+    assert 0 in [w["n_repeated"] for w in windows[1:]]
+
+
 def test_archives_read_back(spark, tmp_path):
     long = "<p>été</p>" * 200
     rows = [(1, "http://a.example/x y\n", long), (2, None, long), (3, "http://b.example/", "short"), (4, "u", "short"),

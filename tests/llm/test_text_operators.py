@@ -69,8 +69,10 @@ def test_owners_tell_examples_from_live_secrets(spark):
 
 PERSONAL_TEXTS = [
     "+1 (017) 555-7713 or 97.51.17.173, 9807915762804490!", "4111 1111 1111 1111 and 4111111111111111",
-    "born 2020-02-29, 31.12.1999 or 12/25/2001", "123-45-6789 (212) 555-1234", "", None]
-CLEAN_TEXTS = ["Version 2.0, CC BY 4.0 of 2013-13-45", "hash 9233A8ECF7C5B09FE5949719B6B82BC439E9329B", "no\x00ne"]
+    "born 2020-02-29, 31.12.1999 or 12/25/2001", "123-45-6789 (212) 555-1234",
+    "+33 1 42 68 53 00, +49 30 12345678 or +44 20 7946 0958", "", None]
+CLEAN_TEXTS = ["Version 2.0, CC BY 4.0 of 2013-13-45", "hash 9233A8ECF7C5B09FE5949719B6B82BC439E9329B", "no\x00ne",
+               "at 1700000000001 for order 20240131000000012"]
 
 
 def test_pseudonyms_can_be_turned_back(spark):

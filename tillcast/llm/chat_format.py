@@ -80,10 +80,12 @@ def format_windows(turns: DataFrame, budget: int = 2048, history_tokens: int = 2
     rows = rows.withColumn("span", F.col("cell") * 2 + F.coalesce(apart, F.lit(False)).cast("int"))
     rows = rows.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("span")))
 
-    # The last turns of a span are repeated in the next window.
+    # The last turns of a span are repeated in the next window, if its own turns leave room for them.
     backwards = Window.partitionBy("conv_id", "window").orderBy(F.desc("place"))
-    recent = (F.row_number().over(backwards) <= history_turns) \
-        & (F.sum("size").over(backwards) <= history_tokens) & ~F.col("leads")
+    history = F.sum("size").over(backwards)
+    following = F.sum("size").over(Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, 1))
+    recent = (F.row_number().over(backwards) <= history_turns) & (history <= history_tokens) & ~F.col("leads") \
+        & (history + following + taken <= budget)
     last = F.max("window").over(Window.partitionBy("conv_id"))
     rows = rows.select("*", (recent & (F.col("window") < last)).alias("again"))
     shown = rows.select("conv_id", "role", "piece", "place", "system", F.col("window").alias("own"), F.explode(

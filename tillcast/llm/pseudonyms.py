@@ -21,6 +21,7 @@ DATE_FORMATS = {r"[0-9]{4}-[0-9]{2}-[0-9]{2}": "yyyy-MM-dd", r"[0-9]{2}\.[0-9]{2
                 r"[0-9]{2}/[0-9]{2}/[0-9]{4}": "MM/dd/yyyy"}
 IPV4 = rf"{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}"
 PHONE = (r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{3,4}|"
+         r"\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}|"  # 8 to 15 digits in any groups after a plus sign
          r"\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}")
 SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 ACCOUNT = (r"[0-9]{13,19}|[0-9]{4} [0-9]{4} [0-9]{4} [0-9]{1,7}|[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{1,7}|"
@@ -81,14 +82,19 @@ def _check_digit(body: Column) -> Column:
 
 
 def _account(value: Column, key: str, back: bool) -> Column:
-    """Valid Luhn numbers stay valid: the last digit keeps its distance to the right check digit."""
+    """Valid Luhn numbers stay valid: the last digit keeps its distance to the right check digit.
+
+    An unbroken number that neither passes the test nor has a card's 15 or 16 digits, such as a time
+    or an order number, is no account and stays as it is.
+    """
     digits = _plain(value)
+    valid = (digits != value) | F.length(digits).isin(15, 16) | F.call_function("luhn_check", digits)
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     off = F.substring(digits, F.length(digits), F.lit(1)).cast("int") - _check_digit(body)
     # A one-step fold gives the new body a name, so that it is computed once.
     whole = F.transform(F.array(_digits(body, key, "account", back)),
                         lambda new: F.concat(new, F.pmod(_check_digit(new) + off, F.lit(10)).cast("string")))[0]
-    return _refilled(value, whole)
+    return F.when(valid, _refilled(value, whole)).otherwise(value)
 
 
 def _phone(value: Column, key: str, back: bool) -> Column:
