@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,18 @@ def working_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/tillcast-llm/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send at most ``rows`` rows at a time to Python, so that batches of texts take little memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(rows, before) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back, which cuts its lineage.
 
@@ -23,7 +37,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     split the partition of a key that holds a large share of the rows.
     """
     path = working_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
