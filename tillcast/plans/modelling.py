@@ -17,6 +17,7 @@ from tillcast.functions.calendar import season_index
 from tillcast.functions.numeric import clip
 from tillcast.operators import dimensions as DM
 from tillcast.operators import joint_boosting as JB
+from tillcast.operators import label_transforms as LT
 from tillcast.operators import lifecycle as LC
 from tillcast.operators import models as M
 from tillcast.operators import temporal as TP
@@ -32,6 +33,8 @@ CONTEXT_COLS = ["item_category_id", "city_code", "seasonal"]
 FEATURES = LAG_COLS + ROLL_COLS + CONTEXT_COLS
 BASE_MODELS = {"lag1": "target_lag_1", "roll3": "target_roll_3_mean", "roll6": "target_roll_6_mean",
                "roll12": "target_roll_12_mean"}
+HELD_OUT = T.StructType([T.StructField("shop_id", T.LongType()), T.StructField("item_id", T.LongType()),
+                         T.StructField(PERIOD, T.IntegerType()), T.StructField("forecast", T.DoubleType())])
 SUBMISSION = T.StructType([T.StructField("ID", T.LongType()), T.StructField("item_cnt_month", T.DoubleType())])
 
 # Parameter sets of the sweep: learners varied in depth, rate, rounds and row sample.
@@ -221,6 +224,45 @@ def model_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             .select(F.col("model_id").cast("int"), F.col(PERIOD).cast("int"), "rows", "rmse"))
 
 
+def compare_target_transforms(spark: SparkSession, data_dir: str,
+                              learner: JB.Learner = JB.Learner(depth=5, rate=0.2, rounds=15, sample=0.8),
+                              periods=D.BACKTEST_PERIODS) -> DataFrame:
+    """Backtest ``learner`` on plain, log and difference labels; ``best`` marks each period's least error.
+
+    The difference is that to last month's units. Errors are those of the units forecast, after
+    dormant items are set to 0, so the three can be compared.
+    """
+    sd = SalesData(spark, data_dir)
+    frame = materialize(model_frame(sd).where(F.col(PERIOD) <= max(periods)).select(*CELL, "label", *FEATURES))
+    preds = LT.boost_transformed(frame, learner, periods, LAG_COLS + ROLL_COLS + ["seasonal"],
+                                 ["item_category_id", "city_code"], clip("target_lag_1"))
+    scores = M.score_frame(zero_dormant_cells(preds, dormant_table(sd, periods)), by=["mode", PERIOD])
+    place = F.array_position(F.array(*map(F.lit, LT.TRANSFORMS)), F.col("mode"))
+    first = F.row_number().over(Window.partitionBy(PERIOD).orderBy("rmse", place))
+    return scores.select("mode", F.col(PERIOD).cast("int"), "rows", "rmse", (first == 1).alias("best"))
+
+
+def holdout_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: str = "quick",
+                     period: int = D.LAST_HISTORY_PERIOD) -> DataFrame:
+    """Forecast ``period`` as ``forecast_submission`` does, from earlier months only, export it and
+    score the file beside the three-month mean and the mean label."""
+    sd = SalesData(spark, data_dir)
+    frame = materialize(M.spread(M.assemble(model_frame(sd).where(F.col(PERIOD) <= period), FEATURES)))
+    train, held_out = M.time_split(frame, period)
+    forecast = M.boosted(preset).fit(train).transform(held_out).withColumn("forecast", clip("prediction"))
+    dormant = dormant_table(sd, [period])
+    path = out_dir or stage_dir(spark, "holdout_forecast", data_dir)
+    export_csv(zero_dormant_cells(forecast, dormant, "forecast"), path, [*CELL, "forecast"], CELL)
+
+    mean = train.agg(F.avg("label")).first()[0]
+    cells = held_out.select(*CELL, "label", clip("target_roll_3_mean").alias("naive"), F.lit(mean).alias("mean"))
+    for name in ("naive", "mean"):
+        cells = zero_dormant_cells(cells, dormant, name)
+    error = lambda name: F.sqrt(F.avg((F.col("label") - F.col(name)) ** 2)).alias(f"{name}_rmse")
+    return cells.join(read_csv(spark, path, HELD_OUT), CELL, "left").groupBy(F.col(PERIOD).cast("int").alias(PERIOD)) \
+        .agg(F.count("*").alias("rows"), error("forecast"), error("naive"), error("mean"))
+
+
 def _requests_forecast(sd: SalesData, pred34: DataFrame) -> DataFrame:
     """Attach request ids to horizon predictions and zero dormant items."""
     dormant = LC.dormant_at(sd.cells, D.HORIZON_PERIOD, D.DORMANT_LOOKBACK)
