@@ -6,7 +6,7 @@ parameter sets, and only metrics and coefficients reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
@@ -34,10 +34,27 @@ PRESETS = {
 }
 
 
-def assemble(df: DataFrame, features, out: str = "features") -> DataFrame:
-    """Feature vector of finite numbers (nulls and non-finite values become 0)."""
+# Trees choose among this many thresholds of a number, and split nominal features of up to as many values.
+MOST_BINS = 128
+
+
+def assemble(df: DataFrame, features, out: str = "features", nominal: Mapping[str, int] | None = None) -> DataFrame:
+    """Feature vector of finite numbers (nulls and non-finite values become 0).
+
+    ``nominal`` names features that are codes from 0 and how many codes each has. Trees split these
+    into sets of codes; an unknown code (null or -1) is a value of its own. A feature with more codes
+    than trees can tell apart stays a number.
+    """
     tmp = [f"_feature_{i}" for i in range(len(features))]
-    clean = df.withColumns({t: finite_or_zero(f) for t, f in zip(tmp, features)})
+    sizes = {f: n + 1 for f, n in (nominal or {}).items() if n < MOST_BINS}
+
+    def value(name: str, feature: str):
+        if feature not in sizes:
+            return finite_or_zero(feature).alias(name)
+        code = (F.coalesce(F.col(feature), F.lit(-1)) + 1).cast("double")
+        return code.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": max(2, sizes[feature])}})
+
+    clean = df.select("*", *map(value, tmp, features))
     return VectorAssembler(inputCols=tmp, outputCol=out).transform(clean).drop(*tmp)
 
 
@@ -57,9 +74,9 @@ def time_split(frame: DataFrame, t: int) -> tuple[DataFrame, DataFrame]:
 
 def boosted(preset: str | dict = "quick", **overrides) -> GBTRegressor:
     params = dict(PRESETS[preset]) if isinstance(preset, str) else dict(preset)
-    params.update(overrides)
+    params = {"maxBins": MOST_BINS} | params | overrides
     return GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
-                        lossType="squared", maxBins=64, **params)
+                        lossType="squared", **params)
 
 
 def after_rounds(model, data: DataFrame, rounds: dict, name: str) -> DataFrame:
@@ -117,7 +134,7 @@ def zero_items(pred: DataFrame, items: DataFrame, col: str = "prediction") -> Da
 
 
 def walk_forward(frame: DataFrame, features, estimator_factory: Callable, periods, dormant_at: Callable,
-                 parallelism: int = 2, keep=()) -> tuple[DataFrame, DataFrame]:
+                 parallelism: int = 2, keep=(), nominal: Mapping[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Expanding-window backtest.
 
     For each scored period t: fit on periods before t, predict t, clip to [0, 20] and
@@ -126,7 +143,7 @@ def walk_forward(frame: DataFrame, features, estimator_factory: Callable, period
     concurrent Spark jobs. Returns (per-cell predictions of every fold, metrics per
     period and split).
     """
-    data = assemble(frame, features)
+    data = assemble(frame, features, nominal=nominal)
 
     def fold(t):
         train, test = time_split(data, t)
@@ -151,17 +168,19 @@ def walk_forward(frame: DataFrame, features, estimator_factory: Callable, period
 
 
 def tree_nodes(model_path: str, spark) -> DataFrame:
-    """Nodes of a saved tree ensemble as a table: tree, node, split feature and threshold,
-    gain, prediction, children and tree weight."""
+    """Nodes of a saved tree ensemble as a table: tree, node, split feature, threshold or the codes
+    that go left (-1: unknown), gain, prediction, children and tree weight."""
     data = spark.read.parquet(f"{model_path}/data")
     meta = spark.read.parquet(f"{model_path}/treesMetadata").select(
         F.col("_1").alias("treeID"), F.col("_3").alias("weights"))
     n = F.col("nodeData")
+    is_set, values = n.split.numCategories >= 0, n.split.leftCategoriesOrThreshold
     return (data.join(meta, "treeID", "left").select(
         F.col("treeID").cast("int").alias("tree_id"), n.id.cast("int").alias("node_id"),
         (n.leftChild < 0).alias("is_leaf"),
         F.when(n.leftChild >= 0, n.split.featureIndex).cast("int").alias("feature_index"),
-        F.when(n.leftChild >= 0, F.get(n.split.leftCategoriesOrThreshold, 0)).alias("threshold"),
+        F.when((n.leftChild >= 0) & ~is_set, F.get(values, 0)).alias("threshold"),
+        F.when((n.leftChild >= 0) & is_set, F.transform(values, lambda v: v.cast("int") - 1)).alias("left_codes"),
         F.when(n.leftChild >= 0, n.gain).alias("gain"), n.prediction.alias("prediction"),
         n.impurity.alias("impurity"), n.rawCount.alias("rows"),
         F.when(n.leftChild >= 0, n.leftChild).cast("int").alias("left_child"),

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillcast import defaults as D
 from tillcast.functions.numeric import clip, ratio_or_zero
@@ -104,6 +103,17 @@ def item_level_lags(panel: DataFrame, item_units: DataFrame, lags=(1, 2, 3)) ->
     return fill_from_group_max(df.select(*CELL, *names), names, ["item_id"]).select(*CELL, *names)
 
 
+def group_lags(groups: DataFrame, keys, col: str, lags=D.LAGS) -> DataFrame:
+    """``{col}_lag_k`` of each group for every month that looks back on one of its months.
+
+    ``groups`` has one row per group and month. Each value is sent to the months that ask for it, so
+    a group has its lags also in months without sales of its own. A lag without a value is null.
+    """
+    sent = groups.select(*keys, col, PERIOD, F.explode(F.array(*map(F.lit, lags))).alias("_lag"))
+    return sent.groupBy(*keys, (F.col(PERIOD) + F.col("_lag")).alias(PERIOD)).agg(
+        *[F.max(F.when(F.col("_lag") == k, F.col(col))).cast("double").alias(lag_name(col, k)) for k in lags])
+
+
 def group_mean_of_lags(panel: DataFrame, attrs: DataFrame, levels: dict, cols) -> DataFrame:
     """Per-period mean of lagged columns over grid cells within each attribute group.
 
@@ -121,7 +131,3 @@ def group_mean_of_lags(panel: DataFrame, attrs: DataFrame, levels: dict, cols) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def group_mean_window(keys) -> Window:
-    return Window.partitionBy(PERIOD, *keys)

@@ -5,6 +5,7 @@ Each job takes (spark, data_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
+import zlib
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tillcast.operators import label_transforms as LT
 from tillcast.operators import lifecycle as LC
 from tillcast.operators import models as M
 from tillcast.operators import temporal as TP
-from tillcast.operators.cells import CELL, PERIOD
+from tillcast.operators.cells import CELL, PERIOD, item_periods
 from tillcast.plans.context import SalesData, materialize, with_clean_cells
 from tillcast.session import stage_dir
 from tillcast.sources.cell_store import batch_fingerprint
@@ -30,7 +31,9 @@ from tillcast.sources.sinks import export_csv, load_if_stored, load_predictions,
 LAG_COLS = [TP.lag_name("target", k) for k in D.LAGS]
 ROLL_COLS = [TP.roll_name("target", n) for n in D.ROLL_SPANS]
 CONTEXT_COLS = ["item_category_id", "city_code", "seasonal"]
-FEATURES = LAG_COLS + ROLL_COLS + CONTEXT_COLS
+# What the item sold in all shops, and the mean units of the shop's cells in its category.
+LEVEL_COLS = [TP.lag_name(c, k) for c in ("item_units", "shopcat_mean") for k in D.LAGS] + ["item_months"]
+FEATURES = LAG_COLS + ROLL_COLS + CONTEXT_COLS + LEVEL_COLS
 BASE_MODELS = {"lag1": "target_lag_1", "roll3": "target_roll_3_mean", "roll6": "target_roll_6_mean",
                "roll12": "target_roll_12_mean"}
 HELD_OUT = T.StructType([T.StructField("shop_id", T.LongType()), T.StructField("item_id", T.LongType()),
@@ -51,16 +54,32 @@ SWEEP_SETS = [
 def _model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the boosted model for exactly these sales is stored; changed sales get a new place."""
     sales = SalesData(spark, data_dir, store=False).inputs.sales
-    return stage_dir(spark, f"boosted_model-{batch_fingerprint(sales)}", data_dir)
+    features = zlib.crc32(",".join(FEATURES).encode())
+    return stage_dir(spark, f"boosted_model-{features:08x}-{batch_fingerprint(sales)}", data_dir)
+
+
+def category_sizes(sd: SalesData) -> dict[str, int]:
+    """The nominal features and a number that is above all of their codes."""
+    return {"item_category_id": (sd.inputs.items.agg(F.max("item_category_id")).first()[0] or 0) + 1,
+            "city_code": sd.inputs.shops.count()}
 
 
 def model_frame(sd: SalesData) -> DataFrame:
-    """Lag panel with context features and ``label`` (clipped units; null for the horizon)."""
+    """Lag panel with the item's and the shop-category's past, context features and ``label`` (clipped
+    units; null for the horizon). All features but the cell's own keys come from earlier months."""
     inp = sd.inputs
+    first = sd.first_seen.where("level = 'item'").select("item_id", "first_period")
+    items = TP.group_lags(item_periods(sd.cells).withColumnRenamed("units", "item_units"), ["item_id"], "item_units")
+    shop_category = ["shop_id", "item_category_id"]
+    means = sd.cells.join(sd.item_cats, "item_id").groupBy(*shop_category, PERIOD).agg(F.avg("target").alias("shopcat_mean"))
     cities = DM.shop_cities(inp.shops, inp.translations)
     codes = DM.encode_labels(cities, "city", "shop_id", "city").select(
         F.col("entity_key").cast("long").alias("shop_id"), F.col("code").alias("city_code"))
-    frame = (sd.lag_panel.join(sd.item_cats, "item_id", "left")
+    frame = (sd.lag_panel.join(sd.item_cats.join(first, "item_id", "left"), "item_id", "left")
+             .join(items, ["item_id", PERIOD], "left")
+             # One row per shop, category and month, however much is sold.
+             .join(F.broadcast(TP.group_lags(means, shop_category, "shopcat_mean")), [*shop_category, PERIOD], "left")
+             .withColumn("item_months", F.col(PERIOD) - F.col("first_period")).drop("first_period")
              .join(F.broadcast(codes), "shop_id", "left")
              .withColumn("seasonal", season_index(PERIOD))
              .withColumn("label", F.when(F.col(PERIOD) <= D.LAST_HISTORY_PERIOD, clip("target"))))
@@ -143,7 +162,8 @@ def _boosted_model(spark: SparkSession, data_dir: str, sd: SalesData | None = No
     if load_if_stored(spark, f"{path}/treesMetadata") is not None:
         return GBTRegressionModel.load(path), path
     sd = sd or SalesData(spark, data_dir)
-    train = materialize(M.spread(M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES)))
+    train = materialize(M.spread(M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES,
+                                            nominal=category_sizes(sd))))
     model = M.boosted("backtest").fit(train)
     model.write().overwrite().save(path)
     return model, path
@@ -153,11 +173,11 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on periods 0-32 predicting every grid cell of period 33, clipped.
     The fitted model is saved for ``top_features`` and ``model_nodes``."""
     sd = SalesData(spark, data_dir)
-    path = _model_path(spark, data_dir)
-    train = materialize(M.spread(M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES)))
+    path, sizes = _model_path(spark, data_dir), category_sizes(sd)
+    train = materialize(M.spread(M.assemble(model_frame(sd).filter(F.col(PERIOD) <= 32), FEATURES, nominal=sizes)))
     model = M.boosted("backtest").fit(train)
     model.write().overwrite().save(path)
-    test = M.assemble(model_frame(sd).filter(F.col(PERIOD) == 33), FEATURES)
+    test = M.assemble(model_frame(sd).filter(F.col(PERIOD) == 33), FEATURES, nominal=sizes)
     return model.transform(test).select(*CELL, clip("prediction").alias("prediction"))
 
 
@@ -190,7 +210,8 @@ def _walk_forward(sd: SalesData, estimator_factory, periods, parallelism: int =
         return dormant.filter(F.col(PERIOD) == t).select("item_id")
 
     return M.walk_forward(frame, FEATURES, estimator_factory, periods, dormant_at, parallelism,
-                          keep=["city_code", "item_category_id", "seasonal", "target_lag_1"])
+                          keep=["city_code", "item_category_id", "seasonal", "target_lag_1"],
+                          nominal=category_sizes(sd))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -215,7 +236,7 @@ def model_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     path = out_dir or stage_dir(spark, "model_sweep_predictions", data_dir)
     ids = list(range(len(SWEEP_SETS))) if model_ids is None else list(model_ids)
     runs = [JB.Run(i, SWEEP_SETS[i], t) for t in periods for i in ids]
-    frame = materialize(model_frame(sd).select(*CELL, "label", *FEATURES))
+    frame = materialize(model_frame(sd).select(*CELL, "label", *LAG_COLS, *ROLL_COLS, *CONTEXT_COLS))
     preds = JB.boost_runs(frame, runs, LAG_COLS + ROLL_COLS + ["seasonal"], ["item_category_id", "city_code"]) \
         .withColumn("prediction", clip("prediction"))
     preds = zero_dormant_cells(preds, dormant_table(sd, periods))
@@ -233,7 +254,7 @@ def compare_target_transforms(spark: SparkSession, data_dir: str,
     dormant items are set to 0, so the three can be compared.
     """
     sd = SalesData(spark, data_dir)
-    frame = materialize(model_frame(sd).where(F.col(PERIOD) <= max(periods)).select(*CELL, "label", *FEATURES))
+    frame = materialize(model_frame(sd).where(F.col(PERIOD) <= max(periods)).select(*CELL, "label", *LAG_COLS, *ROLL_COLS, *CONTEXT_COLS))
     preds = LT.boost_transformed(frame, learner, periods, LAG_COLS + ROLL_COLS + ["seasonal"],
                                  ["item_category_id", "city_code"], clip("target_lag_1"))
     scores = M.score_frame(zero_dormant_cells(preds, dormant_table(sd, periods)), by=["mode", PERIOD])
@@ -247,7 +268,8 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Forecast ``period`` as ``forecast_submission`` does, from earlier months only, export it and
     score the file beside the three-month mean and the mean label."""
     sd = SalesData(spark, data_dir)
-    frame = materialize(M.spread(M.assemble(model_frame(sd).where(F.col(PERIOD) <= period), FEATURES)))
+    frame = materialize(M.spread(M.assemble(model_frame(sd).where(F.col(PERIOD) <= period), FEATURES,
+                                            nominal=category_sizes(sd))))
     train, held_out = M.time_split(frame, period)
     forecast = M.boosted(preset).fit(train).transform(held_out).withColumn("forecast", clip("prediction"))
     dormant = dormant_table(sd, [period])
@@ -275,7 +297,7 @@ def forecast_submission(spark: SparkSession, data_dir: str, out_dir: str | None
                         preset: str = "quick") -> DataFrame:
     """Fit on all history, predict every request, zero dormant items, export the CSV."""
     sd = SalesData(spark, data_dir)
-    frame = materialize(M.spread(M.assemble(model_frame(sd), FEATURES)))
+    frame = materialize(M.spread(M.assemble(model_frame(sd), FEATURES, nominal=category_sizes(sd))))
     model = M.boosted(preset).fit(frame.filter(F.col("label").isNotNull()))
     pred = model.transform(frame.filter(F.col(PERIOD) == D.HORIZON_PERIOD))
     fc = _requests_forecast(sd, pred)
