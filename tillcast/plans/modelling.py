@@ -297,7 +297,7 @@ def forecast_submission(spark: SparkSession, data_dir: str, out_dir: str | None
                         preset: str = "quick") -> DataFrame:
     """Fit on all history, predict every request, zero dormant items, export the CSV."""
     sd = SalesData(spark, data_dir)
-    frame = materialize(M.spread(M.assemble(model_frame(sd), FEATURES, nominal=category_sizes(sd))))
+    frame = M.assemble(materialize(M.spread(model_frame(sd))), FEATURES, nominal=category_sizes(sd))
     model = M.boosted(preset).fit(frame.filter(F.col("label").isNotNull()))
     pred = model.transform(frame.filter(F.col(PERIOD) == D.HORIZON_PERIOD))
     fc = _requests_forecast(sd, pred)
