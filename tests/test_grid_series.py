@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import cells as C
 from tillcast.operators import temporal as TP
-from tillcast.operators.grid_series import lag_panel
+from tillcast.operators.grid_series import item_level_lags, lag_panel
 
 
 def test_lags_equal_windows_over_the_grid_and_need_none(spark):
@@ -19,3 +19,15 @@ def test_lags_equal_windows_over_the_grid_and_need_none(spark):
         F.round(c, 9) for c in df.columns if c not in C.CELL]).collect())
     assert found.columns == wanted.columns and rounded(found) == rounded(wanted)
     assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_item_lags_fill_new_pairs_from_the_items_other_pairs(spark):
+    """Shop 2 opens in period 1 and shop 3 in period 2, so the item's units before that come from shop 1."""
+    sold = [(1, 7, 0, 2.0), (1, 7, 1, 5.0), (2, 7, 1, 1.0), (3, 7, 2, 4.0), (1, 8, 2, 3.0), (2, 8, 2, 6.0)]
+    cells = spark.createDataFrame(sold, "shop_id long, item_id long, date_block_num int, target double")
+    requests = spark.createDataFrame([(4, 7)], "shop_id long, item_id long")
+    found = item_level_lags(cells, requests, C.item_periods(cells), (1, 2))
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 7, 0, 0.0, 0.0), (1, 7, 1, 2.0, 0.0), (2, 7, 1, 2.0, 0.0),
+        *((shop, 7, 2, 6.0, 2.0) for shop in (1, 2, 3)), *((shop, 8, 2, 0.0, 0.0) for shop in (1, 2, 3)), (4, 7, 34, 0.0, 0.0)}
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
