@@ -1,9 +1,10 @@
-"""Fits on merged rows."""
+"""Fits on merged rows and forecasts scored together."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators import models as M
+from tillcast.plans import modelling as MD
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +25,11 @@ def test_a_fit_of_merged_rows_is_that_of_all_rows(rows):
     plain, weighted = M.boosted(trees).fit(every), M.boosted(trees).setWeightCol("weight").fit(few)
     values = lambda model: [r[0] for r in model.transform(few).orderBy("a", "b", "label").select("prediction").collect()]
     assert values(weighted) == pytest.approx(values(plain))
+
+
+def test_forecasts_are_scored_in_one_pass(spark):
+    cells = spark.createDataFrame([(30, 1.0, False, 3.0), (30, 2.0, True, 5.0)],
+                                  "date_block_num int, label double, dormant boolean, last double")
+    found = MD._score_forecasts(cells, {"last": F.col("last"), "one": F.lit(1.0)}, "model")
+    assert {r["model"]: (r["rows"], round(r["rmse"] ** 2, 9)) for r in found.collect()} == {"last": (2, 4.0), "one": (2, 2.0)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
