@@ -10,6 +10,7 @@ from tillcast import defaults as D
 from tillcast.functions.numeric import clip
 from tillcast.operators import dimensions as DM
 from tillcast.operators.cells import PERIOD
+from tillcast.operators.grid_series import lag_panel
 from tillcast.plans.context import SalesData, with_clean_cells
 from tillcast.plans.preparation import SHOP_CITY_SQL
 
@@ -21,8 +22,8 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     age in months, with each group's share of the squared error."""
     sd = SalesData(spark, data_dir)
     ages = sd.present("item_id").groupBy("item_id").agg(F.min(PERIOD).alias("_first"))
-    cells = (sd.lag_panel.where(F.col(PERIOD).isin(*D.BACKTEST_PERIODS))
-             .join(ages, "item_id").join(sd.item_cats, "item_id", "left")
+    cells = (lag_panel(sd.cells, sd.requests, facts=ages.join(sd.item_cats, "item_id", "left"))
+             .where(F.col(PERIOD).isin(*D.BACKTEST_PERIODS))
              .join(F.broadcast(DM.shop_cities(sd.inputs.shops, sd.inputs.translations)), "shop_id", "left")
              .select("shop_id", "city", "item_category_id", (F.col(PERIOD) - F.col("_first")).alias("item_age"),
                      clip("target").alias("actual"), clip("target_roll_3_mean").alias("forecast")))
