@@ -53,3 +53,10 @@ def test_nominal_features_are_split_as_sets(spark, tmp_path):
     split = M.tree_nodes(str(tmp_path / "model"), spark).where("NOT is_leaf").collect()
     assert len(split) == 1 and split[0]["feature_index"] == 1 and split[0]["threshold"] is None
     assert set(split[0]["left_codes"]) in ({1, 3}, {-1, 0, 2, 4})
+
+
+def test_the_grid_is_not_shuffled(spark, sf0001):
+    """Cells are made from their items' rows and then meet broadcast tables only."""
+    plan = MD.model_frame(SalesData(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    above, cells, _ = plan.partition("Generate explode(_months")
+    assert cells and "- Exchange" not in above
