@@ -1,10 +1,12 @@
 """Grid cells made from their items' rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tillcast.operators import cells as C
 from tillcast.operators import temporal as TP
-from tillcast.operators.grid_series import item_level_lags, lag_panel
+from tillcast.operators.grid_series import grid_pairs, item_level_lags, lag_panel
 
 
 def test_lags_equal_windows_over_the_grid_and_need_none(spark):
@@ -31,3 +33,16 @@ def test_item_lags_fill_new_pairs_from_the_items_other_pairs(spark):
         (1, 7, 0, 0.0, 0.0), (1, 7, 1, 2.0, 0.0), (2, 7, 1, 2.0, 0.0),
         *((shop, 7, 2, 6.0, 2.0) for shop in (1, 2, 3)), *((shop, 8, 2, 0.0, 0.0) for shop in (1, 2, 3)), (4, 7, 34, 0.0, 0.0)}
     assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pasts_are_dealt_out_once(spark):
+    """Neither requested items nor facts of items make Spark shuffle the collected pasts."""
+    cells = spark.createDataFrame([(1, 7, 0, 2.0), (2, 8, 1, 3.0)], "shop_id long, item_id long, date_block_num int, target double")
+    requests = spark.createDataFrame([(1, 9)], "shop_id long, item_id long")
+    facts = spark.createDataFrame([(7, 70), (9, 90)], "item_id long, fact int")
+    pairs = grid_pairs(cells, requests, facts=facts)
+    assert {(r.shop_id, r.item_id, r.fact, *r["_months"]) for r in pairs.collect() if r["_months"]} == {
+        (1, 7, 70, 0), (2, 8, None, 1), (1, 9, 90, 34)}
+    plan = pairs._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "_pasts" in plan
+    assert not re.search(r"\) Exchange\s*\nInput \[\d+\]: \[[^\n]*_pasts", plan)
